@@ -18,7 +18,14 @@ def merged_survey_sql() -> str:
 
 
 def _with_merged(body: str) -> str:
-    return "WITH merged_survey AS (\n" + merged_survey_sql() + ")\n" + body
+    """Prefix body with merged_survey as a common table expression."""
+    lines = body.splitlines()
+    comments = [ln for ln in lines if ln.startswith("--")]
+    rest = "\n".join(ln for ln in lines if not ln.startswith("--")).lstrip()
+    head = "WITH merged_survey AS (\n" + merged_survey_sql() + ")"
+    if rest[:4].upper() == "WITH":
+        return "\n".join(comments) + "\n" + head + ",\n" + rest[4:].lstrip()
+    return "\n".join(comments) + "\n" + head + "\n" + rest
 
 
 def statements() -> dict[str, str]:
