@@ -73,11 +73,15 @@ def tag_period(df: DataFrame, year: int) -> DataFrame:
     return df.withColumn(PERIOD, F.lit(year).cast(T.IntegerType()))
 
 
-def merge_extracts(extracts: dict[int, DataFrame]) -> DataFrame:
-    """UNION ALL by name of the tagged extracts over their shared columns."""
+def merge_extracts(extracts: dict[int, DataFrame], years=None) -> DataFrame:
+    """UNION ALL by name of the tagged extracts over their shared columns.
+
+    The shared columns and merged types come from all extracts; `years`
+    limits the rows to some of them (to add one round to a stored table).
+    """
     schema = merged_schema(extracts)
     parts = []
-    for y in sorted(extracts):
+    for y in sorted(extracts if years is None else years):
         df = extracts[y]
         parts.append(tag_period(df, y).select(
             *[col(c).cast(t).alias(c) for c, t in schema],
