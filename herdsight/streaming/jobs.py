@@ -38,9 +38,11 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 def request_stream(spark: SparkSession, folder: str, file_glob: str = REQUESTS_FILE,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Requests landing in folder as Parquet files, deduplicated on request id."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Requests landing in folder (or its subfolders) as Parquet files, deduplicated on request id."""
+    schema = (spark.read.option("pathGlobFilter", file_glob).option("recursiveFileLookup", True)
+                   .parquet(folder).schema)
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+                   .option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder).dropDuplicates([RQ.REQUEST_ID])
@@ -53,9 +55,14 @@ def _run(query) -> None:
 
 
 def score_request_stream(spark: SparkSession, folder: str, model_uri: str | None = None,
-                         output_uri: str | None = None, file_glob: str = REQUESTS_FILE,
+                         output_uri: str | None = None, landing_dir: str | None = None,
+                         file_glob: str = REQUESTS_FILE,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score requests as they arrive; returns the predictions table after the available files."""
+    """Score requests as they arrive; returns the predictions table after the available files.
+
+    folder holds the reference tables (districts, survey extracts); requests
+    are read from landing_dir, by default the same folder.
+    """
     from herdsight.plans import models as M
 
     if model_uri is None:
@@ -77,7 +84,7 @@ def score_request_stream(spark: SparkSession, folder: str, model_uri: str | None
                .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
         scored.unpersist()
 
-    stream = request_stream(spark, folder, file_glob, max_files_per_trigger)
+    stream = request_stream(spark, landing_dir or folder, file_glob, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(write_batch)
                .option("checkpointLocation", root + "/checkpoint")
                .trigger(availableNow=True).start())
@@ -85,7 +92,7 @@ def score_request_stream(spark: SparkSession, folder: str, model_uri: str | None
 
 
 def request_validation_stream(spark: SparkSession, folder: str, output_uri: str | None = None,
-                              file_glob: str = REQUESTS_FILE,
+                              landing_dir: str | None = None, file_glob: str = REQUESTS_FILE,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily counts of distinct requests and invalid requests, by arrival date."""
     from herdsight.plans import models as M
@@ -93,7 +100,8 @@ def request_validation_stream(spark: SparkSession, folder: str, output_uri: str
     root = output_uri or sinks.job_root(spark, folder) + "/request_validation"
     table = root + "/daily"
     domains = M._domains(spark, folder)
-    stream = RQ.with_errors(request_stream(spark, folder, file_glob, max_files_per_trigger), domains)
+    stream = RQ.with_errors(request_stream(spark, landing_dir or folder, file_glob,
+                                           max_files_per_trigger), domains)
     daily = (stream.groupBy(F.to_date(RQ.RECEIVED_AT).alias("day"))
                    .agg(F.count("*").cast("bigint").alias("n_requests"),
                         F.count_if(F.size("errors") > 0).cast("bigint").alias("n_invalid")))
