@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from herdsight.functions.columns import col
 from herdsight.operators import clean as C
 from herdsight.operators import features as FE
+from herdsight.operators import fieldwork as FW
 from herdsight.operators.lineage import cut_lineage
 from herdsight.operators import profile as P
 from herdsight.operators import regression as RG
@@ -133,6 +134,19 @@ def request_input_profile(spark, base_dir):
     return RQ.request_input_profile(_requests(spark, base_dir), _domains(spark, base_dir))
 
 
+def request_latency_profile(spark, base_dir):
+    """Per arrival day, how far the sender's device time lags arrival.
+
+    Redelivered requests repeat identically, so each request id counts once
+    (a shuffle on the id, which spreads evenly).  Late senders show as a long
+    upper tail on a few days; clock drift shows as a shifted median or
+    negative lags.
+    """
+    once = _requests(spark, base_dir).select("request_id", "received_at", "submitted_at") \
+        .dropDuplicates(["request_id"])
+    return FW.arrival_lag_profile(once).orderBy("day")
+
+
 # ---------------------------------------------------------------- training
 
 def model_path(spark: SparkSession, base_dir: str, kind: str = BOOSTED) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from herdsight.functions.columns import col, sql_type_name
 from herdsight.operators import clean as C
+from herdsight.operators import fieldwork as FW
 from herdsight.operators.lineage import cut_lineage
 from herdsight.operators import profile as P
 from herdsight.operators import quality as QA
@@ -273,3 +274,22 @@ def yearly_milk_trend_winsorized(spark, base_dir):
 def district_year_panel(spark, base_dir):
     return R.district_year_panel(cleaned(spark, base_dir))
 
+
+
+# ---------------------------------------------------------------- fieldwork quality
+
+def district_year_outlier_share(spark, base_dir, column: str = "qty_prod_milk"):
+    """Share of each district's and round's households whose raw value lies outside
+    the whole-table fences of `column`: where entry errors cluster.
+
+    Districts are cleaned with the category rules (missing and digit-only
+    names become 'unknown', old spellings are respelled); the measure is the
+    raw value, before mean filling or clamping.
+    """
+    df = C.clean_categories(survey(spark, base_dir))
+    return FW.outlier_share(df, column).orderBy(DISTRICT, PERIOD)
+
+
+def assignment_load_report(spark, base_dir):
+    """Interviews per fieldwork assignment and round, flagging outsized assignments."""
+    return FW.assignment_load(survey(spark, base_dir))
