@@ -42,6 +42,16 @@ def _values(df: DataFrame, name: str):
     return value_or_null(name, df.schema[name].dataType).cast(T.DoubleType())
 
 
+def _project_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns as doubles with NaN as NULL, each computed once per row.
+
+    Every pass reads a value several times (counts, brackets, sketches); a
+    projection below the aggregate keeps the upstream expressions (casts,
+    mean filling, rounding) from being evaluated once per reader.
+    """
+    return df.select(*[_values(df, c).alias(c) for c in columns])
+
+
 def target_rank(p: float, n: int) -> int:
     """1-based rank of the discrete p-quantile among n values: ceil(p * n), at least 1."""
     return max(1, math.ceil(Fraction(p) * n))
@@ -98,10 +108,11 @@ def exact_quantiles(df: DataFrame, columns, probs=(0.25, 0.75), *,
     columns = list(columns)
     if not columns:
         return {}
+    df = _project_values(df, columns)
     gp = _grid_probs(grid)
     first = []
     for i, c in enumerate(columns):
-        v = _values(df, c)
+        v = col(c)
         first += [F.count(v).alias(f"n{i}"),
                   F.approx_count_distinct(v, 0.05).alias(f"d{i}")]
     row = df.agg(*first).collect()[0]
@@ -125,7 +136,7 @@ def exact_quantiles(df: DataFrame, columns, probs=(0.25, 0.75), *,
         active = [t for t in targets if not t.done]
         exprs = []
         for j, t in enumerate(active):
-            v = _values(df, t.column)
+            v = col(t.column)
             inside = t.inside_expr(v)
             below = (v < F.lit(t.lo)) if t.lo is not None else F.lit(False)
             exprs += [F.count_if(v.isNotNull() & below).alias(f"b{j}"),
@@ -163,22 +174,39 @@ def exact_quantiles(df: DataFrame, columns, probs=(0.25, 0.75), *,
 
 
 def _select_in_brackets(df: DataFrame, targets: list[_Target]) -> dict[int, float]:
-    """The k-th value of every target, from rows inside the brackets only."""
+    """The k-th value of every target, from rows inside the brackets only.
+
+    Targets of one column with the same bracket (typically both quartiles of
+    a column with few distinct values) share one stream of candidates, so
+    each row emits a value once per distinct bracket, not once per target.
+    """
     if not targets:
         return {}
+    streams: dict[tuple, int] = {}
+    stream_of = []
+    for t in targets:
+        key = (t.column, t.lo, t.hi)
+        stream_of.append(streams.setdefault(key, len(streams)))
+    first = {}
+    for j, s in enumerate(stream_of):
+        first.setdefault(s, targets[j])
     items = []
-    for j, t in enumerate(targets):
-        v = _values(df, t.column)
-        items.append(F.when(t.inside_expr(v), F.struct(F.lit(j).alias("t"), v.alias("v"))))
+    for s, t in first.items():
+        v = col(t.column)
+        items.append(F.when(t.inside_expr(v), F.struct(F.lit(s).alias("s"), v.alias("v"))))
     cand = (df.select(F.explode(F.array_compact(F.array(*items))).alias("x"))
-              .select("x.t", "x.v")
-              .groupBy("t", "v").agg(F.count("*").alias("c")))
-    offset = F.create_map(*[e for j, t in enumerate(targets)
-                            for e in (F.lit(j), F.lit(t.k - t.below))])
-    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    picked = (cand.withColumn("cum", F.sum("c").over(w))
-                  .where(F.col("cum") >= F.element_at(offset, F.col("t")))
-                  .groupBy("t").agg(F.min("v").alias("v")))
+              .select("x.s", "x.v")
+              .groupBy("s", "v").agg(F.count("*").alias("c")))
+    w = Window.partitionBy("s").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = cand.withColumn("cum", F.sum("c").over(w))
+    # One (stream, rank within the bracket) row per target: two per measure column,
+    # bounded by the schema, so it is broadcast.
+    wanted = df.sparkSession.createDataFrame(
+        [(j, stream_of[j], t.k - t.below) for j, t in enumerate(targets)],
+        "t int, s int, r bigint")
+    picked = (cum.join(F.broadcast(wanted), "s")
+                 .where(F.col("cum") >= F.col("r"))
+                 .groupBy("t").agg(F.min("v").alias("v")))
     return {r["t"]: r["v"] for r in picked.collect()}
 
 
@@ -189,9 +217,10 @@ def approx_quantiles(df: DataFrame, columns, probs=(0.25, 0.75), *,
     if not columns:
         return {}
     accuracy = max(1, math.ceil(1.0 / relative_error)) if relative_error > 0 else DEFAULT_ACCURACY
+    df = _project_values(df, columns)
     exprs = []
     for i, c in enumerate(columns):
-        v = _values(df, c)
+        v = col(c)
         exprs += [F.count(v).alias(f"n{i}"),
                   F.percentile_approx(v, list(probs), accuracy).alias(f"q{i}")]
     row = df.agg(*exprs).collect()[0]

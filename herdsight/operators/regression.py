@@ -66,7 +66,15 @@ def fit_survey_model(survey: DataFrame, regressor, keep_unseen: bool) -> tuple[P
     caller may unpersist them).
     """
     prep = preparation(survey, keep_unseen).fit(survey)
-    train = prep.transform(survey).persist(StorageLevel.MEMORY_AND_DISK)
+    train = prep.transform(survey)
+    # The learners make many passes over the persisted rows, one task per
+    # partition.  Input with fewer partitions than cores (a few large files
+    # of one row group each) is spread round-robin first; input that already
+    # has enough partitions is persisted as it is, without a shuffle.
+    cores = survey.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     reg = regressor.fit(train)
     return PipelineModel(stages=list(prep.stages) + [reg]), train
 

@@ -180,13 +180,18 @@ def listing(scored: DataFrame, n: int = 20) -> DataFrame:
 
 def _write_by_products(spark, base_dir, kind, model, scored, forest: bool):
     root = sinks.job_root(spark, base_dir) + f"/{kind}"
-    clean = S.cleaned(spark, base_dir)
+    # The model's own means and fences: no statistic is fitted twice.
+    clean = C.clean_survey_table(S.merged(spark, base_dir), model.stages[1].get_means())
     train = C.prepare_training_table(clean, model.stages[3].get_fences())
     if forest:
         sinks.write_csv(clean, root + "/cleaned")
         sinks.write_table(P.outlier_summary(S.survey(spark, base_dir)), root + "/outliers_raw")
         sinks.write_csv(train, root + "/winsorized")
-    sinks.write_table(P.outlier_summary(train, C.training_measures(train)), root + "/outliers_recheck")
+    # The scored rows carry the winsorized measures and sit on the persisted
+    # training rows, so the recheck reads them rather than the extracts.
+    recheck = C.training_measures(train)
+    sinks.write_table(P.outlier_summary(scored.select(*[col(c) for c in recheck]), recheck),
+                      root + "/outliers_recheck")
     sinks.write_table(listing(scored), root + "/listing")
     inputs = RG.feature_manifest(model)
     sinks.write_table(spark.createDataFrame([(i + 1, n) for i, n in enumerate(inputs)],
