@@ -37,6 +37,12 @@ def medium_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 def approx_rows(rows, places=6):
     """Rows as sorted tuples with floats rounded, for order-insensitive comparison."""
     def norm(v):
