@@ -9,11 +9,15 @@ the aggregated rows (one per group) are joined or reshaped afterwards.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdsight.functions.columns import col, value_or_null
 from herdsight.operators import profile
+from herdsight.operators.reports import exact_sum
 from herdsight.schema import DISTRICT, PERIOD
 
 ASSIGNMENT = "assignment_id"
@@ -25,6 +29,13 @@ LAG_PROBS = (0.5, 0.9, 0.99)
 LAG_ACCURACY = 10000
 
 
+# Milk uses that must not add up to more than the milk produced.
+MILK_USES = ("qty_sold_milk", "qty_consumed_milk", "qty_processed_milk")
+# Litres by which the uses may exceed production before a household is
+# flagged: quantities are entered to two decimal places.
+BALANCE_TOLERANCE = 0.01
+
+
 def _share(part, whole):
     return F.when(whole > 0, part / whole)
 
@@ -97,3 +108,30 @@ def arrival_lag_profile(requests: DataFrame, received: str = "received_at",
     names = [f"p{int(round(p * 100))}_lag" for p in probs]
     return agg.select("day", "n_requests", "n_timed", "n_late", "min_lag",
                       *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "max_lag")
+
+
+def milk_balance(df: DataFrame, produced: str = "qty_prod_milk", uses=MILK_USES,
+                 keys=(DISTRICT, PERIOD), tolerance: float = BALANCE_TOLERANCE) -> DataFrame:
+    """Per group: households whose reported uses of milk exceed what they produced.
+
+    A row is checked when production and every use are present (NULL and NaN
+    count as missing; no gap is filled, since a filled mean would invent
+    imbalances).  It is over-reported when the uses add up to more than
+    production plus `tolerance`.  excess_litres sums (uses - production) over
+    the over-reported rows through DECIMAL, so it does not depend on how rows
+    are partitioned; share is NULL for a group with no checked row.
+    """
+    keys = list(keys)
+    p = value_or_null(produced, df.schema[produced].dataType).cast("double")
+    u = [value_or_null(c, df.schema[c].dataType).cast("double") for c in uses]
+    total = reduce(add, u)
+    checked = reduce(lambda a, b: a & b, [v.isNotNull() for v in u], p.isNotNull())
+    over = checked & (total > p + F.lit(tolerance))
+    agg = (df.groupBy(*[col(k) for k in keys])
+             .agg(F.count(F.lit(1)).alias("n_rows"),
+                  F.count_if(checked).alias("n_checked"),
+                  F.count_if(over).alias("n_over"),
+                  exact_sum(F.when(over, total - p)).alias("excess_litres")))
+    return agg.select(*[col(k) for k in keys], "n_rows", "n_checked", "n_over",
+                      _share(F.col("n_over"), F.col("n_checked")).alias("share"),
+                      "excess_litres")

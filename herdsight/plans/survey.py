@@ -290,6 +290,14 @@ def district_year_outlier_share(spark, base_dir, column: str = "qty_prod_milk"):
     return FW.outlier_share(df, column).orderBy(DISTRICT, PERIOD)
 
 
+def milk_balance_check(spark, base_dir):
+    """Per cleaned district and round, households whose milk sold, consumed and processed
+    add up to more than they produced: answers that contradict each other, measured on
+    the raw values."""
+    df = C.clean_categories(survey(spark, base_dir))
+    return FW.milk_balance(df).orderBy(DISTRICT, PERIOD)
+
+
 def assignment_load_report(spark, base_dir):
     """Interviews per fieldwork assignment and round, flagging outsized assignments."""
     return FW.assignment_load(survey(spark, base_dir))

@@ -66,3 +66,33 @@ def test_arrival_lag_profile_matches_brute_force(spark):
         assert getattr(first, name) == want
     second = got[(day + dt.timedelta(days=1)).date()]
     assert second.p50_lag == -5.0 and second.n_late == 0
+
+
+def test_milk_balance_against_brute_force(spark):
+    # Made-up households: uses above, equal to and just within production, gaps and NaN.
+    nan = float("nan")
+    rows = [("A", 2020, 10.0, 6.0, 3.0, 1.0),      # equal: not over
+            ("A", 2020, 10.0, 6.0, 3.0, 1.01),     # within the tolerance
+            ("A", 2020, 10.0, 8.0, 3.0, 0.5),      # over by 1.5
+            ("A", 2020, None, 8.0, 3.0, 0.5),      # production missing: not checked
+            ("A", 2020, 5.0, nan, 1.0, 0.0),       # NaN use: not checked
+            ("B", 2021, 0.0, 2.25, 0.0, 0.0),      # over by 2.25
+            ("B", 2021, 0.0, 2.25, 0.0, 0.0),      # repeated row counts again
+            ("C", 2021, None, None, None, None)]
+    df = spark.createDataFrame(
+        rows, "dzongkhag string, year int, qty_prod_milk double, qty_sold_milk double, "
+              "qty_consumed_milk double, qty_processed_milk double")
+    got = {(r.dzongkhag, r.year): r for r in FW.milk_balance(df).collect()}
+
+    def present(v):
+        return v is not None and not np.isnan(v)
+
+    for key in {(d, y) for d, y, *_ in rows}:
+        group = [vals for d, y, *vals in rows if (d, y) == key]
+        checked = [v for v in group if all(present(x) for x in v)]
+        over = [v for v in checked if v[1] + v[2] + v[3] > v[0] + FW.BALANCE_TOLERANCE]
+        r = got[key]
+        assert (r.n_rows, r.n_checked, r.n_over) == (len(group), len(checked), len(over))
+        assert r.share == (len(over) / len(checked) if checked else None)
+        assert abs(r.excess_litres - sum(v[1] + v[2] + v[3] - v[0] for v in over)) < 1e-9
+    assert (got[("A", 2020)].n_over, got[("B", 2021)].n_over) == (1, 2)
