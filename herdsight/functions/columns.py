@@ -17,8 +17,9 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
 INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL_TYPES = (T.FloatType, T.DoubleType)
 
-# A category made only of digits and dots is a data-entry slip.
-NUMERIC_SLIP_PATTERN = r"^[0-9.]+$"
+# A category made only of digits and dots is a data-entry slip.  \z anchors at
+# the very end: '$' would also match before a trailing newline, masking '12\n'.
+NUMERIC_SLIP_PATTERN = r"^[0-9.]+\z"
 
 
 def col(name: str) -> Column:

@@ -12,10 +12,12 @@ def values(df, c):
 
 
 def test_dirty_and_near_miss_categories(spark):
-    dirty = [None, "", "null", "12", "1.2.3", "...", "NULL", " ", "-1", "1e5", "Thimphu"]
+    dirty = [None, "", "null", "12", "1.2.3", "...", "NULL", " ", "-1", "1e5", "Thimphu",
+             "12\n", " 12", "\n12"]
     df = spark.createDataFrame([(v,) for v in dirty], "c string")
     out = C.mask_numeric_strings(C.fill_categorical(df, ["c"]), ["c"])
-    assert values(out, "c") == ["unknown"] * 6 + ["NULL", " ", "-1", "1e5", "Thimphu"]
+    assert values(out, "c") == ["unknown"] * 6 + ["NULL", " ", "-1", "1e5", "Thimphu",
+                                                  "12\n", " 12", "\n12"]
     again = C.mask_numeric_strings(C.fill_categorical(out, ["c"]), ["c"])
     assert values(again, "c") == values(out, "c")
 
