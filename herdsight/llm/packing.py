@@ -51,7 +51,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
         f"id {docs.schema[id_col].dataType.simpleString()}, queue int, part int, before long, n long, tokens binary"), "tokens")
     by_part = spool.groupBy("queue", "part").agg(F.sum("n").alias("n"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = by_part.select("queue", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    bases = materialize(by_part.select("queue", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")), "bases")
     totals = {r.queue: r.n for r in by_part.groupBy("queue").agg(F.sum("n").alias("n")).collect()}  # at most MAX_QUEUES
     weights = {q: float(n) for q, n in totals.items()}
     if shares:
