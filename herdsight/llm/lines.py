@@ -1,6 +1,6 @@
 """Line deduplication: repeated and nearly repeated lines stay where they first occur.
 
-Lines are compared by their words.  Equal lines are duplicates; so are lines of NEAR_WORDS words or
+Lines are compared by their words, which lie between spaces.  Equal lines are duplicates; so are lines of NEAR_WORDS words or
 more that one edit (a word inserted, removed or replaced) turns into each other.  They are found by
 their deletion neighbourhoods: every line emits a hashed key for itself and for each way to leave
 one word out, equal keys are joined, and the edit distance of what meets is verified.
@@ -12,6 +12,9 @@ key keeps only its earliest line, so a thousand variants of a line are a thousan
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ from herdsight.llm.shared import materialize
 MIN_WORDS = 5
 NEAR_WORDS = 10
 PRIME = (1 << 61) - 1
+LINE = ["a", "b"]  # two hashes of a line's text
+PLACE = ["id", "mark", "no"]  # document, hash of its text, position
+WHOLE, SHORTER, OPEN = 0, 1, 2
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -31,25 +37,29 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Rows equal in id and text are one document read twice, and are treated alike.
     """
     lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"),
-                        F.posexplode(F.split(text_col, "\n", -1)).alias("no", "line")).select(
-        F.struct("id", "mark", "no").alias("place"), F.split(F.trim("line"), r"\s+").alias("words")).where(F.size("words") >= MIN_WORDS)
-    keyed = lines.withColumn("line", F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")))
-    places = materialize(keyed.select("line", "place", F.when(F.size("words") >= NEAR_WORDS, _halves(F.col("words"))).alias("halves")), "lines")
-    distinct = materialize(places.groupBy("line").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")), "distinct-lines")
-
-    halves = distinct.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
-    suspects = halves.join(shared, "half", "left_semi").select("line").distinct().join(distinct.select("line", "first"), "line")
-    texts = materialize(keyed.join(suspects.withColumnRenamed("first", "place"), ["line", "place"], "left_semi")
-                        .dropDuplicates(["line"]).select("line", "place", "words"), "suspect-lines")
-    near = materialize(_near_earlier(texts), "near-lines")
-
-    repeated = distinct.join(near, "line", "left").where("copies > 1 or near").select("line", "first", F.coalesce("near", F.lit(False)).alias("near"))
-    gone = places.join(repeated, "line").where("near or place != first").groupBy("place.id", "place.mark").agg(
-        F.collect_set("place.no").alias("gone"))
+                        F.posexplode(F.split(text_col, "\n", -1)).alias("no", "line")).select("id", "mark", "no", F.trim("line").alias("text"))
+    size = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit(""))) + 1
+    keyed = lines.withColumn("size", size).where(F.col("size") >= MIN_WORDS).select("*", F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
+    is_long = F.col("size") >= NEAR_WORDS
+    places = materialize(keyed.select(*LINE, *PLACE, F.when(is_long, _ends(F.col("text"), F.col("size"))).alias("ends")), "lines")
+
+    ends = places.select(*LINE, F.explode("ends").alias("end"))
+    shared = ends.groupBy("end").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least != most")
+    suspects = ends.join(shared, "end", "left_semi").select(*LINE, F.lit(True).alias("suspect")).distinct()
+    repeated = places.groupBy(*LINE).agg(F.count("*").alias("copies")).where("copies > 1")
+    doubtful = repeated.join(suspects, LINE, "full").hint("shuffle_hash")  # one row per line, however often it occurs
+    firsts = materialize(places.drop("ends").join(doubtful, LINE).groupBy(*LINE).agg(
+        F.min(F.struct(*PLACE)).alias("first"), F.first("copies").alias("copies"), F.first("suspect").alias("suspect")), "first-lines")
+    wanted = firsts.where("suspect").select(*LINE, "first.*")
+    texts = materialize(keyed.where(is_long).join(wanted.hint("shuffle_hash"), _same(keyed, wanted), "left_semi").dropDuplicates(LINE).select(
+        F.struct(*LINE).alias("line"), F.struct(*PLACE).alias("place"), F.split("text", " ", -1).alias("words")), "suspect-lines")
+    near = _near_earlier(texts).select("line.*", F.lit(True).alias("near"))
+
+    found = firsts.join(near, LINE, "left").where("copies > 1 or near").select(*LINE, "first", F.coalesce("near", F.lit(False)).alias("near"))
+    gone = places.drop("ends").join(found.hint("shuffle_hash"), LINE).where(F.col("near") | (F.struct(*PLACE) != F.col("first"))).groupBy("id", "mark").agg(F.collect_set("no").alias("gone"))
+    gone = materialize(gone, "repeated-lines")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_mark"), F.col(text_col).alias("own_text"))
-    out = rows.join(gone, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_mark") == F.col("mark")), "left")
+    out = rows.join(gone.hint("shuffle_hash"), F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_mark") == F.col("mark")), "left")
     parts = F.split("own_text", "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("gone"))
     kept = F.when(F.col("gone").isNull(), F.col("own_text")).otherwise(F.array_join(F.transform(left, lambda i: parts[i]), "\n"))
@@ -57,54 +67,53 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return out.select("row", kept.alias("text"), count.alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
 
 
-def _halves(words: Column) -> Column:
-    """Hashes of the first and last halves; of two lines one word apart, the shorter sets the length."""
-    size = F.size(words)
-    return F.array_distinct(F.concat(*[F.array(F.xxhash64(F.lit("first"), F.slice(words, 1, half)), F.xxhash64(F.lit("last"), F.slice(words, -half, half)))
-                                       for half in (F.floor(size / 2).cast("int"), F.floor((size - 1) / 2).cast("int"))]))
+def _same(a: DataFrame, b: DataFrame) -> Column:
+    """Whether both rows are the same line at the same place."""
+    return reduce(and_, [a[c].eqNullSafe(b[c]) if c == "id" else a[c] == b[c] for c in (*LINE, *PLACE)])
+
+
+def _ends(text: Column, size: Column) -> Column:
+    """Hashes of the first and of the last half; of two lines one word apart, the shorter sets the length."""
+    return F.array_distinct(F.array(*[F.xxhash64(F.lit(side), F.call_function("substring_index", text, F.lit(" "), F.floor(whole / 2).cast("int") * side))
+                                      for whole in (size, size - 1) for side in (1, -1)]))
 
 
 def _near_earlier(texts: DataFrame) -> DataFrame:
-    """(line, near=true) of lines that are one edit away from an earlier one."""
-    keys = texts.select("line", "place", F.explode(_neighbourhood(F.col("words"))).alias("key")).select("line", "place", "key.*")
-    me = F.struct("place", "line")
-    earliest = keys.groupBy("hash").agg(F.min(F.when(F.col("kind") != "shorter", me)).alias("whole"),
-                                        F.min(F.when(F.col("kind") != "whole", me)).alias("shorter"))
-    met = keys.join(earliest, "hash").select("line", "place", F.when(F.col("kind") == "whole", F.col("shorter")).otherwise(F.col("whole")).alias("other"))
+    """The lines that are one edit away from an earlier one."""
+    keys = materialize(_neighbourhoods(texts), "neighbourhoods")
+    met = keys.groupBy("hash").agg(F.min("line.a").alias("least"), F.max("line.a").alias("most")).where("least != most")
+    keys, me = materialize(keys.join(met, "hash", "left_semi"), "shared-neighbourhoods"), F.struct("place", "line")
+    earliest = keys.groupBy("hash").agg(F.min(F.when(F.col("kind") != SHORTER, me)).alias("whole"),
+                                        F.min(F.when(F.col("kind") != WHOLE, me)).alias("shorter"))
+    met = keys.join(earliest, "hash").select("line", "place", F.when(F.col("kind") == WHOLE, F.col("shorter")).otherwise(F.col("whole")).alias("other"))
     pairs = met.where("other.place < place").select("line", F.col("other.line").alias("earlier")).distinct()
     words = texts.select("line", "words")
     both = pairs.join(words, "line").join(words.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-    return both.where(_one_edit(F.col("words"), F.col("earlier_words"))).select("line", F.lit(True).alias("near")).distinct()
+    return both.where(_one_edit(F.col("words"), F.col("earlier_words"))).select("line").distinct()
 
 
-def _neighbourhood(words: Column) -> Column:
-    """Keys of a line: whole, with each word left out (shorter), and with each word's place left open (open).
+def _neighbourhoods(texts: DataFrame) -> DataFrame:
+    """(line, place, kind, hash): each line whole, with each word left out (shorter), and with each word's place open.
 
-    A text's hash is the sum of the hashes of its word pairs, so that leaving a word out changes two
+    A text's hash is the sum of the hashes of its word pairs, so that leaving a word out changes few
     terms and each key takes the same time.  Sums stay below PRIME.
     """
-    padded, size = F.concat(F.array(F.lit("")), words, F.array(F.lit(""))), F.size(words)
-
-    def pair(a: Column, b: Column) -> Column:
-        return F.xxhash64(a, b).bitwiseAND(F.lit(PRIME)) % PRIME
-
-    def key(kind: str, *parts: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.xxhash64(*parts).alias("hash"))
-
-    total = F.aggregate(F.sequence(F.lit(0), size), F.lit(0).cast("long"), lambda s, i: (s + pair(padded[i], padded[i + 1])) % PRIME)
-
-    def without(state: Column) -> Column:
-        text, whole = state["text"], state["total"]
-
-        def rest(i: Column) -> Column:
-            return whole - pair(text[i - 1], text[i]) - pair(text[i], text[i + 1])
-
-        places = F.sequence(F.lit(1), F.size(text) - 2)
-        shorter = F.transform(places, lambda i: key("shorter", F.lit(0), F.size(text) - 3, F.pmod(rest(i) + pair(text[i - 1], text[i + 1]), F.lit(PRIME))))
-        open_ = F.transform(places, lambda i: key("open", i, F.size(text) - 2, F.pmod(rest(i), F.lit(PRIME))))
-        return F.concat(F.array(key("whole", F.lit(0), F.size(text) - 2, whole)), F.array_distinct(shorter), open_)
-
-    return F.flatten(F.transform(F.array(F.struct(padded.alias("text"), total.alias("total"))), without))
+    def pairs(text: Column, step: int) -> Column:
+        """Hashes of the words that lie step apart."""
+        return F.transform(F.sequence(F.lit(0), F.size(text) - 1 - step), lambda i: F.xxhash64(text[i], text[i + step]).bitwiseAND(F.lit(PRIME)) % PRIME)
+
+    padded = texts.select("line", "place", F.concat(F.array(F.lit("")), "words", F.array(F.lit(""))).alias("text"))
+    bound = F.transform(F.array("text"), lambda t: F.struct(pairs(t, 1).alias("next"), pairs(t, 2).alias("skip")))[0]
+    hashed = padded.select("line", "place", (F.size("text") - 2).alias("size"), bound.alias("pairs")).select(
+        "line", "place", "size", "pairs", F.aggregate("pairs.next", F.lit(0).cast("long"), lambda s, x: (s + x) % PRIME).alias("total"))
+    steps = F.arrays_zip(F.slice("pairs.next", F.lit(1), F.col("size")).alias("before"), F.slice("pairs.next", F.lit(2), F.col("size")).alias("after"),
+                         F.col("pairs.skip").alias("skip"))
+    left_out = hashed.select("line", "place", "size", "total", F.posexplode(steps).alias("at", "pair"))
+    rest = F.col("total") - F.col("pair.before") - F.col("pair.after")
+    open_ = F.struct(F.lit(OPEN).alias("kind"), F.xxhash64("at", "size", F.pmod(rest, F.lit(PRIME))).alias("hash"))
+    shorter = F.struct(F.lit(SHORTER).alias("kind"), F.xxhash64(F.lit(-1), F.col("size") - 1, F.pmod(rest + F.col("pair.skip"), F.lit(PRIME))).alias("hash"))
+    return left_out.select("line", "place", F.explode(F.array(open_, shorter)).alias("key")).select("line", "place", "key.*").unionByName(
+        hashed.select("line", "place", F.lit(WHOLE).alias("kind"), F.xxhash64(F.lit(-1), "size", "total").alias("hash")))
 
 
 def _one_edit(a: Column, b: Column) -> Column:
