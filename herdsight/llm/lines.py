@@ -44,7 +44,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     places = materialize(keyed.select(*LINE, *PLACE, F.when(is_long, _ends(F.col("text"), F.col("size"))).alias("ends")), "lines")
 
     ends = places.select(*LINE, F.explode("ends").alias("end"))
-    shared = ends.groupBy("end").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least != most")
+    shared = ends.groupBy("end").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least != most").hint("shuffle_hash")
     suspects = ends.join(shared, "end", "left_semi").select(*LINE, F.lit(True).alias("suspect")).distinct()
     repeated = places.groupBy(*LINE).agg(F.count("*").alias("copies")).where("copies > 1")
     doubtful = repeated.join(suspects, LINE, "full").hint("shuffle_hash")  # one row per line, however often it occurs
@@ -60,10 +60,13 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     gone = materialize(gone, "repeated-lines")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_mark"), F.col(text_col).alias("own_text"))
     out = rows.join(gone.hint("shuffle_hash"), F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_mark") == F.col("mark")), "left")
-    parts = F.split("own_text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("gone"))
-    kept = F.when(F.col("gone").isNull(), F.col("own_text")).otherwise(F.array_join(F.transform(left, lambda i: parts[i]), "\n"))
-    count = F.when(F.col("own_text").isNull(), 0).otherwise(F.size(parts))
+
+    def rest(parts: Column) -> Column:
+        return F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("gone")), lambda i: parts[i]), "\n")
+
+    kept = F.when(F.col("gone").isNull(), F.col("own_text")).otherwise(F.transform(F.array(F.split("own_text", "\n", -1)), rest)[0])
+    ends_of_lines = F.octet_length("own_text") - F.octet_length(F.replace("own_text", F.lit("\n"), F.lit("")))
+    count = F.coalesce(ends_of_lines + 1, F.lit(0))
     return out.select("row", kept.alias("text"), count.alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
 
 
@@ -82,7 +85,8 @@ def _near_earlier(texts: DataFrame) -> DataFrame:
     """The lines that are one edit away from an earlier one."""
     keys = materialize(_neighbourhoods(texts), "neighbourhoods")
     met = keys.groupBy("hash").agg(F.min("line.a").alias("least"), F.max("line.a").alias("most")).where("least != most")
-    keys, me = materialize(keys.join(met, "hash", "left_semi"), "shared-neighbourhoods"), F.struct("place", "line")
+    keys = materialize(keys.join(met.hint("shuffle_hash"), "hash", "left_semi").join(texts.select("line", "place"), "line"), "shared-neighbourhoods")
+    me = F.struct("place", "line")
     earliest = keys.groupBy("hash").agg(F.min(F.when(F.col("kind") != SHORTER, me)).alias("whole"),
                                         F.min(F.when(F.col("kind") != WHOLE, me)).alias("shorter"))
     met = keys.join(earliest, "hash").select("line", "place", F.when(F.col("kind") == WHOLE, F.col("shorter")).otherwise(F.col("whole")).alias("other"))
@@ -93,7 +97,7 @@ def _near_earlier(texts: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(texts: DataFrame) -> DataFrame:
-    """(line, place, kind, hash): each line whole, with each word left out (shorter), and with each word's place open.
+    """(line, kind, hash): each line whole, with each word left out (shorter), and with each word's place open.
 
     A text's hash is the sum of the hashes of its word pairs, so that leaving a word out changes few
     terms and each key takes the same time.  Sums stay below PRIME.
@@ -102,18 +106,18 @@ def _neighbourhoods(texts: DataFrame) -> DataFrame:
         """Hashes of the words that lie step apart."""
         return F.transform(F.sequence(F.lit(0), F.size(text) - 1 - step), lambda i: F.xxhash64(text[i], text[i + step]).bitwiseAND(F.lit(PRIME)) % PRIME)
 
-    padded = texts.select("line", "place", F.concat(F.array(F.lit("")), "words", F.array(F.lit(""))).alias("text"))
+    padded = texts.select("line", F.concat(F.array(F.lit("")), "words", F.array(F.lit(""))).alias("text"))
     bound = F.transform(F.array("text"), lambda t: F.struct(pairs(t, 1).alias("next"), pairs(t, 2).alias("skip")))[0]
-    hashed = padded.select("line", "place", (F.size("text") - 2).alias("size"), bound.alias("pairs")).select(
-        "line", "place", "size", "pairs", F.aggregate("pairs.next", F.lit(0).cast("long"), lambda s, x: (s + x) % PRIME).alias("total"))
+    hashed = padded.select("line", (F.size("text") - 2).alias("size"), bound.alias("pairs")).select(
+        "line", "size", "pairs", F.aggregate("pairs.next", F.lit(0).cast("long"), lambda s, x: (s + x) % PRIME).alias("total"))
     steps = F.arrays_zip(F.slice("pairs.next", F.lit(1), F.col("size")).alias("before"), F.slice("pairs.next", F.lit(2), F.col("size")).alias("after"),
                          F.col("pairs.skip").alias("skip"))
-    left_out = hashed.select("line", "place", "size", "total", F.posexplode(steps).alias("at", "pair"))
+    left_out = hashed.select("line", "size", "total", F.posexplode(steps).alias("at", "pair"))
     rest = F.col("total") - F.col("pair.before") - F.col("pair.after")
     open_ = F.struct(F.lit(OPEN).alias("kind"), F.xxhash64("at", "size", F.pmod(rest, F.lit(PRIME))).alias("hash"))
     shorter = F.struct(F.lit(SHORTER).alias("kind"), F.xxhash64(F.lit(-1), F.col("size") - 1, F.pmod(rest + F.col("pair.skip"), F.lit(PRIME))).alias("hash"))
-    return left_out.select("line", "place", F.explode(F.array(open_, shorter)).alias("key")).select("line", "place", "key.*").unionByName(
-        hashed.select("line", "place", F.lit(WHOLE).alias("kind"), F.xxhash64(F.lit(-1), "size", "total").alias("hash")))
+    return left_out.select("line", F.explode(F.array(open_, shorter)).alias("key")).select("line", "key.*").unionByName(
+        hashed.select("line", F.lit(WHOLE).alias("kind"), F.xxhash64(F.lit(-1), "size", "total").alias("hash")))
 
 
 def _one_edit(a: Column, b: Column) -> Column:
