@@ -94,8 +94,8 @@ def arrival_lag_profile(requests: DataFrame, received: str = "received_at",
     (`percentile_approx`), so a day holding a third of all deliveries never
     buffers its values in one task.
     """
-    lag = (F.unix_micros(col(received).cast("timestamp"))
-           - F.unix_micros(col(submitted).cast("timestamp"))) / F.lit(1e6)
+    # Subtracted without a zone: a clock change between the two times adds nothing.
+    lag = (col(received) - col(submitted)).cast("interval second").cast("decimal(18,6)").cast("double")
     df = requests.select(F.to_date(col(received)).alias("day"), lag.alias("lag_seconds"))
     quantiles = F.percentile_approx("lag_seconds", list(probs), accuracy)
     agg = df.groupBy("day").agg(

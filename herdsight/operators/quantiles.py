@@ -35,7 +35,6 @@ from herdsight.functions.columns import col, value_or_null
 DEFAULT_ACCURACY = 10000
 DEFAULT_GRID = 100
 DEFAULT_MAX_CANDIDATES = 20000
-MAX_ROUNDS = 12
 
 
 def _values(df: DataFrame, name: str):
@@ -71,6 +70,7 @@ class _Target:
         self.inside = n
         self.ndv = None
         self.sketch = None
+        self.widen = 1
         self.done = False
 
     def inside_expr(self, v):
@@ -81,13 +81,18 @@ class _Target:
             cond = cond & (v <= F.lit(self.hi))
         return v.isNotNull() & cond
 
-    def narrow(self, accuracy: int, grid: int, widen: int = 1):
+    def restart(self):
+        """Search the whole column again, allowing the sketch twice the error."""
+        self.lo, self.hi, self.below, self.inside, self.sketch = None, None, 0, self.n, None
+        self.widen *= 2
+
+    def narrow(self, accuracy: int, grid: int):
         """Pick a tighter bracket from the sketch of the current inside values."""
         m = self.inside
         r = self.k - self.below
-        slack = widen * (m / accuracy + 1)
-        i_lo = math.floor((r - 1 - slack) / m * grid) - widen
-        i_hi = math.ceil((r + slack) / m * grid) + widen
+        slack = self.widen * (m / accuracy + 1)
+        i_lo = math.floor((r - 1 - slack) / m * grid) - 1
+        i_hi = math.ceil((r + slack) / m * grid) + 1
         g = self.sketch
         new_lo = g[i_lo] if i_lo > 0 else self.lo
         new_hi = g[i_hi] if i_hi < grid else self.hi
@@ -130,9 +135,7 @@ def exact_quantiles(df: DataFrame, columns, probs=(0.25, 0.75), *,
             t.done = t.ndv <= max_candidates
             targets.append(t)
 
-    rounds = 0
-    while any(not t.done for t in targets) and rounds < MAX_ROUNDS:
-        rounds += 1
+    while any(not t.done for t in targets):
         active = [t for t in targets if not t.done]
         exprs = []
         for j, t in enumerate(active):
@@ -159,12 +162,7 @@ def exact_quantiles(df: DataFrame, columns, probs=(0.25, 0.75), *,
                 else:
                     t.lo, t.hi = t.narrow(accuracy, grid)
             else:
-                # The sketch missed its error bound: search the whole column again.
-                t.lo, t.hi, t.below, t.inside = None, None, 0, t.n
-                t.sketch = None
-                t.done = True
-    for t in targets:
-        t.done = True
+                t.restart()  # the sketch missed its error bound
 
     values = _select_in_brackets(df, targets)
     out = {c: {"n": n, "q": []} for c, n in counts.items()}

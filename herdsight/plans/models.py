@@ -232,7 +232,7 @@ def top_feature_importances(spark, base_dir, k: int = 15):
 
 def model_save_and_reload(spark, base_dir):
     model, scored = fitted(spark, base_dir, BOOSTED)
-    path = sinks.save_model(model, sinks.job_root(spark, base_dir) + "/models/reload_check")
+    path = sinks.save_model(model, sinks.new_folder(spark, base_dir, "models/saved"))
     reloaded = sinks.load_model(path)
     # Number the rows once and materialize them, so both scorings see the same ids.
     survey = cut_lineage(S.survey(spark, base_dir).withColumn("_row", F.monotonically_increasing_id()))
@@ -268,9 +268,12 @@ def error_by_district(spark, base_dir):
 
 
 def predict_milk_sale(spark, base_dir, model_uri: str | None = None, output_uri: str | None = None):
-    """Score every distinct request with the saved boosted model; write the predictions."""
+    """Score every distinct request with the saved boosted model; write the predictions.
+
+    A model is trained only where none is saved yet.
+    """
     uri = model_uri or model_path(spark, base_dir, BOOSTED)
-    if model_uri is None:
+    if model_uri is None and not sinks.exists(spark, f"{uri}/metadata"):
         train_boosted_regressor(spark, base_dir, write_outputs=False)
     model = sinks.load_model(uri)
     inputs = RG.feature_manifest(model)

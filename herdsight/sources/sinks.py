@@ -9,24 +9,40 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def write_csv(df: DataFrame, uri: str, single_file: bool = False) -> str:
     """Overwrite uri with headered CSV parts (one part when single_file)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(uri)
+    (out.write.mode("overwrite").option("header", True).option("escape", '"').option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(uri))
     return uri
 
 
-def read_csv(spark: SparkSession, uri: str, schema=None) -> DataFrame:
-    """Headered CSV with inferred types, or with the given schema (no inference pass)."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        return reader.schema(schema).csv(uri)
-    return reader.option("inferSchema", True).csv(uri)
+def read_csv(spark: SparkSession, uri: str, schema: T.StructType | None = None) -> DataFrame:
+    """Headered CSV with inferred types, or with the types that schema gives its columns by name.
+
+    Quotes are doubled inside quoted fields, which may hold line breaks; white
+    space stays, and an empty field is NULL.
+    """
+    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                   .option("lineSep", "\n").option("maxCharsPerColumn", -1))
+    if schema is None:
+        return reader.option("inferSchema", True).csv(uri)
+    header = reader.csv(uri).columns
+    return reader.schema(T.StructType([schema[c] for c in header])).csv(uri)
+
+
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether a file or folder is there; any other trouble with the file system is raised."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
 
 
 def write_table(df: DataFrame, uri: str, partition_by=None) -> str:
@@ -51,5 +67,11 @@ def job_root(spark: SparkSession, base_dir: str) -> str:
     one subfolder per input folder so runs over different inputs never mix."""
     root = (spark.conf.get("spark.checkpoint.dir", None)
             or spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse")
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    place = base_dir.rstrip("/") if ":/" in base_dir else os.path.abspath(base_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return root.rstrip("/") + f"/herdsight-jobs/{tag}"
+
+
+def new_folder(spark: SparkSession, base_dir: str, name: str) -> str:
+    """A path under the job folder that no earlier run has used."""
+    return f"{job_root(spark, base_dir)}/{name}/{uuid.uuid4().hex}"

@@ -10,10 +10,14 @@
 * `request_validation_stream`: the same deduplicated stream counts requests
   and invalid requests per arrival day; the complete (small) table of daily
   counts is rewritten after every batch.
-* `ingest_extracts_stream`: yearly extracts are picked up one file per
-  batch; the combined table is kept current by appending the new round as a
-  partition when the merged schema is unchanged and rewriting all rounds
-  when the new round changes it (fewer shared columns, wider types).
+* `ingest_extracts_stream`: yearly extracts are picked up as they land; the
+  combined table is kept current by writing a new round as a partition when
+  the merged schema is unchanged and all rounds when the new round changes it
+  (fewer shared columns, wider types).  Which rounds have landed is recorded
+  per batch and never rewritten, and a record that can't be read fails the
+  batch, so no stored round is ever lost.
+
+A table that lands may be one file or a folder of part files.
 
 Checkpoints live under the caller's folder (by default under the session's
 checkpoint folder), so a restarted job resumes where it stopped.
@@ -21,8 +25,6 @@ checkpoint folder), so a restarted job resumes where it stopped.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +40,13 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 def request_stream(spark: SparkSession, folder: str, file_glob: str = REQUESTS_FILE,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Requests landing in folder (or its subfolders) as Parquet files, deduplicated on request id."""
-    schema = (spark.read.option("pathGlobFilter", file_glob).option("recursiveFileLookup", True)
-                   .parquet(folder).schema)
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Requests in the Parquet files or tables of folder whose names match, deduplicated on request id."""
+    landing = f"{folder.rstrip('/')}/{file_glob}"
+    reader = (spark.readStream.schema(spark.read.option("recursiveFileLookup", True).parquet(landing).schema)
                    .option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).dropDuplicates([RQ.REQUEST_ID])
+    return reader.parquet(landing).dropDuplicates([RQ.REQUEST_ID])
 
 
 def _run(query) -> None:
@@ -67,7 +68,8 @@ def score_request_stream(spark: SparkSession, folder: str, model_uri: str | None
 
     if model_uri is None:
         model_uri = M.model_path(spark, folder)
-        M.train_boosted_regressor(spark, folder, write_outputs=False)
+        if not sinks.exists(spark, f"{model_uri}/metadata"):
+            M.train_boosted_regressor(spark, folder, write_outputs=False)
     root = output_uri or sinks.job_root(spark, folder) + "/request_scoring"
     predictions, quarantine = root + "/predictions", root + "/quarantine"
     model = PipelineModel.load(model_uri)
@@ -115,29 +117,27 @@ def request_validation_stream(spark: SparkSession, folder: str, output_uri: str
     return spark.read.parquet(table)
 
 
-def _year_of(path: str) -> int:
-    stem = os.path.basename(path).split(".")[0]
-    return int(stem.rsplit("_", 1)[1])
-
-
 def ingest_extracts_stream(spark: SparkSession, folder: str, output_uri: str | None = None,
                            file_glob: str = EXTRACT_GLOB) -> DataFrame:
-    """Keep the combined table current as yearly extracts land in folder, one round per batch."""
+    """Keep the combined table current as yearly extracts (survey_<year>.parquet) land in folder."""
     root = output_uri or sinks.job_root(spark, folder) + "/combined_extracts"
     table, rounds_table = root + "/combined", root + "/rounds"
 
-    def landed() -> dict[int, str]:
-        try:
-            return {r["year"]: r["path"] for r in spark.read.parquet(rounds_table).collect()}
-        except Exception:
+    def landed(batch_id: int) -> dict[int, str]:
+        """The rounds that earlier batches have recorded."""
+        if not sinks.exists(spark, rounds_table):
             return {}
+        rows = spark.read.schema("year int, path string, batch long").parquet(rounds_table).where(F.col("batch") < batch_id)
+        return {r["year"]: r["path"] for r in rows.orderBy("batch").collect()}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # One row per landed file: the batch is a handful of paths, never data rows.
-        new = {_year_of(r["path"]): r["path"] for r in batch.select("path").collect()}
+        # One row per round, however many part files it has: never data rows.
+        extract = F.regexp_extract("path", r"^(.*/survey_(\d+)[^/]*)", 1)
+        new = {int(r["year"]): r["path"] for r in batch.select(
+            extract.alias("path"), F.regexp_extract("path", r"/survey_(\d+)[^/]*(/[^/]*)*$", 1).alias("year")).distinct().collect()}
         if not new:
             return
-        before = landed()
+        before = landed(batch_id)
         rounds = {**before, **new}
         old_schema = (X.merged_schema({y: spark.read.parquet(p) for y, p in before.items()})
                       if before else None)
@@ -150,12 +150,13 @@ def ingest_extracts_stream(spark: SparkSession, folder: str, output_uri: str | N
         else:
             (X.merge_extracts(extracts).write.mode("overwrite")
                .partitionBy("year").parquet(table))
-        spark.createDataFrame(sorted(rounds.items()), "year int, path string") \
-             .write.mode("overwrite").parquet(rounds_table)
+        # A repeated batch replaces its own record only.
+        spark.createDataFrame(sorted(new.items()), "year int, path string").coalesce(1) \
+             .write.mode("overwrite").parquet(f"{rounds_table}/batch={batch_id}")
 
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-                  .option("pathGlobFilter", file_glob)
-                  .option("maxFilesPerTrigger", 1).load(folder).select("path"))
+                  .option("recursiveFileLookup", True)
+                  .load(f"{folder.rstrip('/')}/{file_glob}").select("path"))
     _run(files.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", root + "/checkpoint")
               .trigger(availableNow=True).start())
