@@ -38,12 +38,16 @@ EXTRACT_GLOB = "survey_*.parquet"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def request_stream(spark: SparkSession, folder: str, file_glob: str = REQUESTS_FILE,
+def request_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Requests in the Parquet files or tables of folder whose names match, deduplicated on request id."""
-    landing = f"{folder.rstrip('/')}/{file_glob}"
-    reader = (spark.readStream.schema(spark.read.option("recursiveFileLookup", True).parquet(landing).schema)
-                   .option("recursiveFileLookup", True))
+    """Requests landing as Parquet in folder, deduplicated on request id.
+
+    They are the files of the folder's request table or, with file_glob, all
+    files of such names in the folder and its subfolders.
+    """
+    landing = folder if file_glob else f"{folder.rstrip('/')}/{REQUESTS_FILE}"
+    options = {"recursiveFileLookup": True, "pathGlobFilter": file_glob or "*"}
+    reader = spark.readStream.schema(spark.read.options(**options).parquet(landing).schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing).dropDuplicates([RQ.REQUEST_ID])
@@ -57,7 +61,7 @@ def _run(query) -> None:
 
 def score_request_stream(spark: SparkSession, folder: str, model_uri: str | None = None,
                          output_uri: str | None = None, landing_dir: str | None = None,
-                         file_glob: str = REQUESTS_FILE,
+                         file_glob: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Score requests as they arrive; returns the predictions table after the available files.
 
@@ -94,7 +98,7 @@ def score_request_stream(spark: SparkSession, folder: str, model_uri: str | None
 
 
 def request_validation_stream(spark: SparkSession, folder: str, output_uri: str | None = None,
-                              landing_dir: str | None = None, file_glob: str = REQUESTS_FILE,
+                              landing_dir: str | None = None, file_glob: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily counts of distinct requests and invalid requests, by arrival date."""
     from herdsight.plans import models as M
