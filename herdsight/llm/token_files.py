@@ -37,7 +37,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     The folder is a path or URI that all executors reach.
     """
     ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
-        .repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+        .repartitionByRange("id").sortWithinPartitions("id", "text")
     parts = materialize(ordered.mapInArrow(
         lambda batches: _write_part(batches, folder, tokenizer_path, end_id),
         "part int, documents long, tokens long, path string"), "token-parts")
