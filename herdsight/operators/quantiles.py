@@ -86,6 +86,11 @@ class _Target:
         self.lo, self.hi, self.below, self.inside, self.sketch = None, None, 0, self.n, None
         self.widen *= 2
 
+    def tighten(self, lo, hi):
+        """Take the new bracket; one that the sketch can't tighten any more is ready for selection."""
+        self.done = (lo, hi) == (self.lo, self.hi)
+        self.lo, self.hi = lo, hi
+
     def narrow(self, accuracy: int, grid: int):
         """Pick a tighter bracket from the sketch of the current inside values."""
         m = self.inside
@@ -152,7 +157,7 @@ def exact_quantiles(df: DataFrame, columns, probs=(0.25, 0.75), *,
             if t.lo is None and t.hi is None and t.sketch is None:
                 t.sketch = list(row[f"s{j}"])
                 t.ndv = row[f"d{j}"]
-                t.lo, t.hi = t.narrow(accuracy, grid)
+                t.tighten(*t.narrow(accuracy, grid))
             elif below < t.k <= below + inside:
                 t.below, t.inside = below, inside
                 t.ndv = row[f"d{j}"]
@@ -160,7 +165,7 @@ def exact_quantiles(df: DataFrame, columns, probs=(0.25, 0.75), *,
                 if t.ndv <= max_candidates or inside <= max_candidates:
                     t.done = True
                 else:
-                    t.lo, t.hi = t.narrow(accuracy, grid)
+                    t.tighten(*t.narrow(accuracy, grid))
             else:
                 t.restart()  # the sketch missed its error bound
 
