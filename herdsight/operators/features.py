@@ -105,31 +105,26 @@ def minmax_scale(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns(exprs)
 
 
-def dense_vocabulary(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Distinct non-null values of each column, ascending: the blocks of a dense one-hot.
+def dense_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(position, column, value, n_rows): the slots of a dense one-hot over some text columns.
 
-    The values are few (districts and areas); they come back as a small list.
+    Each column has a block of slots, one for each of its distinct values in
+    ascending order.  Only these are numbered in one task, never rows.
     """
-    out = {}
-    for c in columns:
-        out[c] = [r[0] for r in df.where(col(c).isNotNull()).select(col(c)).distinct()
-                  .orderBy(col(c)).collect()]
-    return out
-
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("block"), F.lit(c).alias("column"), col(c).alias("value")) for i, c in enumerate(columns)])))
+    counts = (long.where(F.col("value").isNotNull())
+                  .groupBy("block", "column", "value").agg(F.count("*").cast("bigint").alias("n_rows")))
+    position = F.row_number().over(Window.orderBy("block", "value")).cast("int")
+    return counts.select(position.alias("position"), "column", "value", "n_rows")
 
-def one_hot_dense(df: DataFrame, vocab: dict[str, list[str]],
-                  prefix: str = "_hot") -> tuple[DataFrame, list[str], list[str]]:
-    """Append a 0/1 column per vocabulary value.
 
-    Values may differ only in case ('Thimphu', 'THIMPHU'), which Spark column
-    names do not distinguish, so the appended columns carry positional names
-    (`<prefix><i>`); the readable '<col>_<value>' names come back alongside.
-    """
-    exprs, internal, names = {}, [], []
-    for c, values in vocab.items():
-        for v in values:
-            name = f"{prefix}{len(internal)}"
-            exprs[name] = F.when(col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
-            internal.append(name)
-            names.append(f"{c}_{v}")
-    return df.withColumns(exprs), internal, names
+def with_dense_slots(df: DataFrame, vocabulary: DataFrame, columns: list[str], width: int,
+                     name: str = "slots") -> DataFrame:
+    """Append an array of width numbers: 1.0 in the slots of the row's own values, 0.0 elsewhere."""
+    for i, c in enumerate(columns):
+        own = vocabulary.where(F.col("column") == c).select(F.col("value").alias("_value"), F.col("position").alias(f"_slot{i}"))
+        df = df.join(own, col(c) == F.col("_value"), "left").drop("_value")
+    held = F.array(*[F.col(f"_slot{i}") for i in range(len(columns))])
+    slots = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda p: F.exists(held, lambda h: h.eqNullSafe(p)).cast("double"))
+    return df.withColumn(name, slots).drop(*[f"_slot{i}" for i in range(len(columns))])

@@ -1,38 +1,27 @@
 """Cutting long plans: reliable checkpoints in the cluster's checkpoint folder.
 
-Iterative jobs (sequential outlier removal, per-epoch training) would
-otherwise build plans that grow with every step and recompute all earlier
-steps on each action.  The checkpoint folder is read from the session
-(`spark.checkpoint.dir`); without one, the rows are persisted to memory and
-local disk instead, which keeps the work from being repeated but does not
-survive the loss of the executors that hold it.
+Jobs that read the same prepared rows many times (model training, global
+ranks) store them once, where they outlive lost executors and hold no
+memory.  The checkpoint folder is read from the session
+(`spark.checkpoint.dir`); without one, a folder in the warehouse is used.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint folder named by the session, registered with the context."""
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Register the session's checkpoint folder with the context."""
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    return None
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR_CONF, None)
+                            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize df and return a DataFrame that no longer depends on its plan."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

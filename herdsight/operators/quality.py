@@ -36,17 +36,20 @@ def yearly_extract_profile(extracts: dict[int, DataFrame]) -> DataFrame:
 def duplicate_interviews(merged: DataFrame, key: str = KEY) -> DataFrame:
     """(year, key, n_rows, n_versions) for (year, key) pairs that occur more than once.
 
-    Whole rows are grouped first (NULL equals NULL and NaN equals NaN as
+    A first pass counts the keys alone; whole rows are read only for keys that
+    repeat.  These rows are grouped (NULL equals NULL and NaN equals NaN as
     grouping keys), so each distinct version becomes one row with its count;
-    the second aggregate then counts versions per interview.  Both are
-    partial aggregates, so a key repeated many times never gathers in one task
-    as raw rows.
+    the last aggregate then counts versions per interview.  All are partial
+    aggregates, so a key repeated many times never gathers in one task as raw
+    rows.
     """
-    versions = merged.groupBy(*[col(c) for c in merged.columns]).agg(F.count("*").alias("_c"))
+    repeated = (merged.groupBy(col(PERIOD).alias("_period"), col(key).alias("_key"))
+                      .agg(F.count("*").alias("_n")).where("_n > 1"))
+    suspects = merged.join(repeated, col(PERIOD).eqNullSafe(F.col("_period")) & col(key).eqNullSafe(F.col("_key")), "left_semi")
+    versions = suspects.groupBy(*[col(c) for c in merged.columns]).agg(F.count("*").alias("_c"))
     return (versions.groupBy(col(PERIOD), col(key))
                     .agg(F.sum("_c").cast("bigint").alias("n_rows"),
-                         F.count("*").cast("bigint").alias("n_versions"))
-                    .where(F.col("n_rows") > 1))
+                         F.count("*").cast("bigint").alias("n_versions")))
 
 
 def late_interviews(merged: DataFrame, start: str = "interview_start") -> DataFrame:

@@ -3,16 +3,15 @@
 `fit_survey_model` fits one `PipelineModel` from raw merged rows: cleaning
 stages (categories, means, rounding, fences), the category indexer and
 one-hot encoder, the feature assembler and a tree regressor.  The prepared
-training rows are persisted while the trees are grown (the learners make
-one pass per tree level), then released.  Metrics are one aggregate over the
-scored rows.
+training rows are checkpointed, so that the learners and the reports on a
+model read them without preparing them again.  Metrics are one aggregate
+over the scored rows.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoderModel, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -24,7 +23,8 @@ from herdsight.operators import clean as C
 from herdsight.operators import features as FE
 from herdsight.operators import profile as P
 from herdsight.operators import stages as ST
-from herdsight.schema import FORM_CATEGORIES, LABEL, PERIOD
+from herdsight.operators.lineage import cut_lineage
+from herdsight.schema import DISTRICT, FORM_CATEGORIES, ID_COLUMNS, LABEL, PERIOD
 
 SEED = 42
 
@@ -62,19 +62,17 @@ def preparation(df: DataFrame, keep_unseen: bool) -> Pipeline:
 def fit_survey_model(survey: DataFrame, regressor, keep_unseen: bool) -> tuple[PipelineModel, DataFrame]:
     """Fit cleaning, encoding and the regressor on a sanitized merged table.
 
-    Returns the whole model and the prepared training rows (persisted; the
-    caller may unpersist them).
+    Returns the whole model and the prepared training rows: interview key,
+    district, measures and features.  Bootstrap samples depend on where rows
+    lie, so rows are always dealt by interview key to spark.sql.shuffle.partitions
+    partitions and sorted there, whatever the files and the cluster look like.
     """
     prep = preparation(survey, keep_unseen).fit(survey)
-    train = prep.transform(survey)
-    # The learners make many passes over the persisted rows, one task per
-    # partition.  Input with fewer partitions than cores (a few large files
-    # of one row group each) is spread round-robin first; input that already
-    # has enough partitions is persisted as it is, without a shuffle.
-    cores = survey.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    key = ID_COLUMNS[0]
+    kept = [key, DISTRICT, *P.measure_columns(survey), "features"]
+    partitions = int(survey.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    train = cut_lineage(prep.transform(survey).select(*[col(c) for c in kept])
+                        .repartition(partitions, col(key)).sortWithinPartitions(key, PERIOD, LABEL))
     reg = regressor.fit(train)
     return PipelineModel(stages=list(prep.stages) + [reg]), train
 

@@ -141,3 +141,25 @@ def unlisted_values(df: DataFrame, listed: DataFrame, name: str = DISTRICT,
     names = listed.select(F.col(listed_name).alias("_listed")).distinct()
     return (counts.join(F.broadcast(names), counts[name] == names["_listed"], "left_anti"))
 
+
+def suggest_spellings(unlisted: DataFrame, listed: DataFrame, name: str = DISTRICT,
+                      listed_name: str = "district_name", variants: str = "alt_spellings") -> DataFrame:
+    """(value, n_rows, suggestion, distance): the listed name nearest to each unlisted value.
+
+    Values, listed names and their known variants are compared in lower case,
+    without white space around them, by edit distance; ties go to the first name.
+    The spellings of the fixed list are one array, so each value stays one row.
+    """
+    spellings = F.concat(F.array(listed_name), F.coalesce(F.col(variants), F.array().cast("array<string>")))
+    known = (listed.select(F.col(listed_name).alias("name"), F.explode(spellings).alias("spelling"))
+                   .where("name is not null and spelling is not null")
+                   .agg(F.collect_set(F.struct("name", _bare(F.col("spelling")).alias("spelling"))).alias("known")))
+    nearest = F.array_min(F.transform("known", lambda k: F.struct(
+        F.levenshtein(_bare(col(name)), k["spelling"]).alias("distance"), k["name"].alias("name"))))
+    return (unlisted.withColumn("known", known.scalar()).withColumn("nearest", nearest)
+                    .select(col(name), "n_rows", F.col("nearest.name").alias("suggestion"), F.col("nearest.distance").alias("distance")))
+
+
+def _bare(text: Column) -> Column:
+    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+\z", ""))
+

@@ -1,28 +1,29 @@
 """Feature, model and request jobs.
 
 Training jobs fit one `PipelineModel` from the raw merged rows (cleaning
-statistics included), persist the prepared rows only while the trees grow,
-and write their by-products (cleaned and winsorized tables, outlier reports,
+statistics included) and write their by-products (cleaned and winsorized tables, outlier reports,
 a prediction listing, the feature list, the saved model) under a job folder.
 Within one session a fitted model is reused by the jobs that report on it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdsight.functions.columns import col
 from herdsight.operators import clean as C
+from herdsight.operators import drift as D
 from herdsight.operators import features as FE
 from herdsight.operators import fieldwork as FW
-from herdsight.operators.lineage import cut_lineage
 from herdsight.operators import profile as P
 from herdsight.operators import regression as RG
 from herdsight.operators import requests as RQ
 from herdsight.plans import survey as S
-from herdsight.schema import DISTRICT, FORM_CATEGORIES, LABEL, PERIOD
+from herdsight.schema import AREA, DISTRICT, FORM_CATEGORIES, LABEL, PERIOD
 from herdsight.sources import extracts as X
 from herdsight.sources import sinks
 
@@ -43,36 +44,28 @@ def _domains(spark: SparkSession, base_dir: str) -> dict:
 # ---------------------------------------------------------------- features
 
 def category_vocabulary(spark, base_dir):
-    return FE.vocabulary_table(S.cleaned(spark, base_dir))
+    return FE.vocabulary_table(S.cleaned(spark, base_dir, FORM_CATEGORIES))
 
 
 def _indexed_requests(spark, base_dir):
-    vocab = FE.fit_vocabulary(S.cleaned(spark, base_dir))
-    reqs = RQ.distinct_requests(_requests(spark, base_dir))
-    return vocab.transform(reqs)
+    """The fitted vocabulary, and the distinct requests with its indexes."""
+    vocab = FE.fit_vocabulary(S.cleaned(spark, base_dir, FORM_CATEGORIES))
+    return vocab, vocab.transform(RQ.distinct_requests(_requests(spark, base_dir)))
 
 
 def index_categories(spark, base_dir):
-    out = _indexed_requests(spark, base_dir)
+    _, out = _indexed_requests(spark, base_dir)
     return out.select(RQ.REQUEST_ID, *[F.col(FE.indexed_name(c)) for c in FORM_CATEGORIES])
 
 
-def _one_hot_requests(spark, base_dir, keep_unseen: bool):
-    indexed = _indexed_requests(spark, base_dir)
-    ohe = FE.one_hot_encoder(FORM_CATEGORIES, keep_unseen=keep_unseen).fit(indexed)
-    if not keep_unseen:
-        # An unseen value has index k, one past the k slots: it sets no slot.
-        ohe.setHandleInvalid("keep")
-    return FE.hot_slots(ohe.transform(indexed), RQ.REQUEST_ID)
-
-
 def one_hot_keep(spark, base_dir):
-    return _one_hot_requests(spark, base_dir, keep_unseen=True)
+    _, indexed = _indexed_requests(spark, base_dir)
+    encoder = FE.one_hot_encoder(FORM_CATEGORIES, keep_unseen=True).fit(indexed)
+    return FE.hot_slots(encoder.transform(indexed), RQ.REQUEST_ID)
 
 
 def one_hot_default(spark, base_dir):
-    indexed = _indexed_requests(spark, base_dir)
-    vocab = FE.fit_vocabulary(S.cleaned(spark, base_dir))
+    vocab, indexed = _indexed_requests(spark, base_dir)
     sizes = {c: len(l) for c, l in zip(vocab.getInputCols(), vocab.labelsArray)}
     structs = []
     for c in FORM_CATEGORIES:
@@ -84,13 +77,9 @@ def one_hot_default(spark, base_dir):
 
 
 def one_hot_dense(spark, base_dir):
-    clean = S.cleaned(spark, base_dir).select(DISTRICT, "area")
-    vocab = FE.dense_vocabulary(clean, [DISTRICT, "area"])
-    expanded, internal, names = FE.one_hot_dense(clean, vocab)
-    agg = expanded.agg(*[F.sum(col(n)).cast("bigint").alias(f"n{i}") for i, n in enumerate(internal)])
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).cast("int").alias("position"), F.lit(n).alias("name"),
-                 F.col(f"n{i}").alias("n_ones")) for i, n in enumerate(names)])))
+    """The 0/1 columns of district and area: a column holds as many ones as its value has rows."""
+    slots = FE.dense_vocabulary(S.cleaned(spark, base_dir, [DISTRICT, AREA]), [DISTRICT, AREA])
+    return slots.select("position", F.concat_ws("_", "column", "value").alias("name"), F.col("n_rows").alias("n_ones"))
 
 
 def minmax_scale(spark, base_dir):
@@ -112,13 +101,13 @@ def assemble_features(spark, base_dir):
 
 
 def feature_manifest(spark, base_dir):
-    inputs = FE.model_inputs(S.training(spark, base_dir))
+    inputs = FE.model_inputs(S.survey(spark, base_dir))  # cleaning keeps names and order
     return spark.createDataFrame([(i + 1, n) for i, n in enumerate(inputs)],
                                  "position int, input string")
 
 
 def regression_metrics(spark, base_dir):
-    clean = S.cleaned(spark, base_dir)
+    clean = S.cleaned(spark, base_dir, [LABEL, "qty_prod_milk", "qty_consumed_milk", "qty_processed_milk"])
     stand_in = F.greatest(F.lit(0.0), col("qty_prod_milk") - col("qty_consumed_milk")
                           - col("qty_processed_milk"))
     return RG.regression_metrics(clean.withColumn("prediction", stand_in))
@@ -147,19 +136,30 @@ def request_latency_profile(spark, base_dir):
     return FW.arrival_lag_profile(once).orderBy("day")
 
 
+def request_drift_report(spark, base_dir):
+    """Per form field, how far the values that requests hold lie from the survey's answers."""
+    survey, reqs = S.survey(spark, base_dir), RQ.distinct_requests(_requests(spark, base_dir))
+    numbers = [c for c in P.measure_columns(survey) if c in RQ.request_measures(reqs)]
+    return (D.value_drift(survey, reqs, numbers, list(FORM_CATEGORIES))
+             .select("field", F.col("n_left").alias("n_survey"), F.col("n_right").alias("n_requests"), "distance"))
+
+
 # ---------------------------------------------------------------- training
 
 def model_path(spark: SparkSession, base_dir: str, kind: str = BOOSTED) -> str:
     return sinks.job_root(spark, base_dir) + f"/models/{kind}"
 
 
+def _regressor(kind: str):
+    return RG.random_forest() if kind == FOREST else RG.boosted_trees()
+
+
 def fitted(spark: SparkSession, base_dir: str, kind: str):
     """(model, scored training rows) of the survey model of this kind, fitted once per session."""
     key = (spark.sparkContext.applicationId, base_dir, kind)
     if key not in _FITTED:
         survey = S.survey(spark, base_dir)
-        reg = RG.random_forest() if kind == FOREST else RG.boosted_trees()
-        model, train = RG.fit_survey_model(survey, reg, keep_unseen=(kind == FOREST))
+        model, train = RG.fit_survey_model(survey, _regressor(kind), keep_unseen=(kind == FOREST))
         scored = model.stages[-1].transform(train)
         _FITTED[key] = (model, scored)
     return _FITTED[key]
@@ -187,7 +187,7 @@ def _write_by_products(spark, base_dir, kind, model, scored, forest: bool):
         sinks.write_csv(clean, root + "/cleaned")
         sinks.write_table(P.outlier_summary(S.survey(spark, base_dir)), root + "/outliers_raw")
         sinks.write_csv(train, root + "/winsorized")
-    # The scored rows carry the winsorized measures and sit on the persisted
+    # The scored rows carry the winsorized measures and sit on the stored
     # training rows, so the recheck reads them rather than the extracts.
     recheck = C.training_measures(train)
     sinks.write_table(P.outlier_summary(scored.select(*[col(c) for c in recheck]), recheck),
@@ -234,27 +234,41 @@ def model_save_and_reload(spark, base_dir):
     model, scored = fitted(spark, base_dir, BOOSTED)
     path = sinks.save_model(model, sinks.new_folder(spark, base_dir, "models/saved"))
     reloaded = sinks.load_model(path)
-    # Number the rows once and materialize them, so both scorings see the same ids.
-    survey = cut_lineage(S.survey(spark, base_dir).withColumn("_row", F.monotonically_increasing_id()))
-    a = model.transform(survey).select("_row", F.col("prediction").alias("p1"))
-    b = reloaded.transform(survey).select("_row", F.col("prediction").alias("p2"))
-    both = a.join(b, "_row")
+    raw = S.survey(spark, base_dir).select(F.struct("*").alias("_raw"), "*")
+    both = reloaded.transform(model.transform(raw).select("_raw.*", F.col("prediction").alias("p1"))) \
+                   .withColumnRenamed("prediction", "p2")
     return both.agg(F.count("*").cast("bigint").alias("n_rows"),
                     F.count_if(~F.col("p1").eqNullSafe(F.col("p2"))).cast("bigint")
                     .alias("n_different"))
 
 
 def holdout_year_evaluation(spark, base_dir, test_year: int = 2024):
+    return _holdout_metrics(spark, base_dir, BOOSTED, test_year)
+
+
+def select_milk_model(spark, base_dir, test_year: int = 2024):
+    """Both models' errors on a survey round that they never saw; the better one is refitted on all rounds and saved.
+
+    The lower mean absolute error wins, since raw labels hold entry errors; the boosted trees win a tie.
+    """
+    tried = {kind: _holdout_metrics(spark, base_dir, kind, test_year).first() for kind in (BOOSTED, FOREST)}
+    best = min(tried, key=lambda kind: math.inf if tried[kind].mae is None else tried[kind].mae)
+    sinks.save_model(fitted(spark, base_dir, best)[0], model_path(spark, base_dir, "selected"))
+    return spark.createDataFrame(
+        [(kind, *row, kind == best) for kind, row in tried.items()],
+        "model string, n_train bigint, n_test bigint, rmse double, mae double, r2 double, selected boolean")
+
+
+def _holdout_metrics(spark, base_dir, kind: str, test_year: int) -> DataFrame:
+    """Errors on the test year's raw labels of a model fitted on the years before it."""
     survey = S.survey(spark, base_dir)
     train_rows = survey.where(col(PERIOD) < F.lit(test_year))
-    model, train = RG.fit_survey_model(train_rows, RG.boosted_trees(), keep_unseen=False)
+    model, train = RG.fit_survey_model(train_rows, _regressor(kind), keep_unseen=(kind == FOREST))
     test = (survey.where((col(PERIOD) == F.lit(test_year)) & col(LABEL).isNotNull())
                   .withColumn("_raw_label", col(LABEL).cast("double")))
     scored = model.transform(test)
     m = RG.regression_metrics(scored, label="_raw_label")
-    n_train = train.count()
-    train.unpersist()
-    return m.select(F.lit(n_train).cast("bigint").alias("n_train"),
+    return m.select(F.lit(train.count()).cast("bigint").alias("n_train"),
                     F.col("n_rows").alias("n_test"), "rmse", "mae", "r2")
 
 

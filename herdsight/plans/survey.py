@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from herdsight.functions.columns import col, sql_type_name
+from herdsight.functions.columns import col, death_columns, sql_type_name
 from herdsight.operators import clean as C
 from herdsight.operators import fieldwork as FW
-from herdsight.operators.lineage import cut_lineage
 from herdsight.operators import profile as P
 from herdsight.operators import quality as QA
 from herdsight.operators import reports as R
@@ -21,6 +20,7 @@ from herdsight.schema import DISTRICT, ID_COLUMNS, LABEL, PERIOD
 from herdsight.sources import extracts as X
 
 KEY = "interview_key"
+MILK_BY_PLACE = (DISTRICT, PERIOD) + R.MILK_MEASURES
 
 
 def merged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,12 +33,15 @@ def survey(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.sanitize_names(merged(spark, base_dir))
 
 
-def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.clean_survey_table(merged(spark, base_dir))
+def cleaned(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """The cleaned table, or some of its columns; means are fitted for these alone."""
+    table = survey(spark, base_dir)
+    return C.clean_survey_table(table if columns is None else table.select(*[col(c) for c in columns]))
 
 
-def training(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.prepare_training_table(cleaned(spark, base_dir))
+def training(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """The training table, or some of its columns; fences are fitted for these alone."""
+    return C.prepare_training_table(cleaned(spark, base_dir, columns))
 
 
 # ---------------------------------------------------------------- merge and schema
@@ -131,22 +134,24 @@ def outlier_rows(spark, base_dir, column: str = "qty_prod_milk"):
 def remove_outliers_sequential(spark, base_dir):
     """Per measure in table order (year last), drop rows outside fences refitted on the survivors.
 
-    Each step fits on the rows that survived the previous steps, so the plan
-    is cut after every step: the surviving rows are checkpointed when a
-    checkpoint folder is set, and persisted otherwise.
+    Fitted fences are numbers, so the surviving rows are always one filter over
+    the extracts, which grows by a condition per measure; nothing is stored
+    between the steps, and each step reads only the columns fenced so far.
     """
     df = survey(spark, base_dir)
     measures = [c for c in P.measure_columns(df) if c != PERIOD] + [PERIOD]
-    keep_cols = [KEY, PERIOD, "qty_prod_milk", "qty_sold_milk"]
-    cur = df.select(*[col(c) for c in dict.fromkeys(measures + keep_cols)])
+    return within_fences_in_turn(df, measures).select(col(KEY), col(PERIOD), col("qty_prod_milk"), col("qty_sold_milk"))
+
+
+def within_fences_in_turn(df: DataFrame, measures: list[str]) -> DataFrame:
+    """Rows that lie within every measure's fences, each fitted on the rows left by those before it."""
+    within = F.lit(True)
     for c in measures:
-        f = P.fitted_fences(cur, [c])
-        if c not in f:
-            continue
-        v = col(c).cast("double")
-        cur = cut_lineage(cur.where(v.isNotNull() & ~F.isnan(v)
-                                    & (v >= F.lit(f[c]["lower"])) & (v <= F.lit(f[c]["upper"]))))
-    return cur.select(*[col(c) for c in keep_cols])
+        fence = P.fitted_fences(df.where(within).select(col(c)), [c]).get(c)
+        if fence:
+            v = col(c).cast("double")
+            within &= v.isNotNull() & ~F.isnan(v) & v.between(fence["lower"], fence["upper"])
+    return df.where(within)
 
 
 def yearly_extract_profile(spark, base_dir):
@@ -225,30 +230,39 @@ def distinct_districts_raw(spark, base_dir):
 
 
 def category_options(spark, base_dir):
-    return R.category_options(cleaned(spark, base_dir), DISTRICT)
+    return R.category_options(cleaned(spark, base_dir, [DISTRICT]), DISTRICT)
 
 
 def unlisted_districts(spark, base_dir):
     districts = X.read_table(spark, base_dir, "districts")
-    return R.unlisted_values(cleaned(spark, base_dir), districts)
+    return R.unlisted_values(cleaned(spark, base_dir, [DISTRICT]), districts)
+
+
+def suggest_district_respellings(spark, base_dir):
+    """For every unlisted district spelling of the cleaned table, the listed district nearest to it."""
+    return R.suggest_spellings(unlisted_districts(spark, base_dir), X.read_table(spark, base_dir, "districts"))
 
 
 # ---------------------------------------------------------------- reports
 
 def milk_production_vs_sale(spark, base_dir):
-    return R.production_vs_sale(cleaned(spark, base_dir))
+    return R.production_vs_sale(cleaned(spark, base_dir, MILK_BY_PLACE))
+
+
+def _cleaned_deaths(spark, base_dir):
+    return cleaned(spark, base_dir, [DISTRICT, PERIOD, *death_columns(survey(spark, base_dir))])
 
 
 def deaths_by_year(spark, base_dir):
-    return R.deaths_by_year(cleaned(spark, base_dir))
+    return R.deaths_by_year(_cleaned_deaths(spark, base_dir))
 
 
 def deaths_by_year_for_district(spark, base_dir, district: str = "Thimphu"):
-    return R.deaths_by_year(cleaned(spark, base_dir), district)
+    return R.deaths_by_year(_cleaned_deaths(spark, base_dir), district)
 
 
 def deaths_heatmap(spark, base_dir):
-    return R.deaths_heatmap(cleaned(spark, base_dir))
+    return R.deaths_heatmap(_cleaned_deaths(spark, base_dir))
 
 
 def death_counts_long(spark, base_dir):
@@ -260,20 +274,20 @@ def death_rate_by_district_year(spark, base_dir):
 
 
 def mean_milk_by_ai_service(spark, base_dir):
-    return R.mean_by_category(cleaned(spark, base_dir), "ai_services_used", "qty_prod_milk")
+    answer, measure = "ai_services_used", "qty_prod_milk"
+    return R.mean_by_category(cleaned(spark, base_dir, [answer, measure]), answer, measure)
 
 
 def yearly_milk_trend(spark, base_dir):
-    return R.yearly_trend(cleaned(spark, base_dir))
+    return R.yearly_trend(cleaned(spark, base_dir, MILK_BY_PLACE))
 
 
 def yearly_milk_trend_winsorized(spark, base_dir):
-    return R.yearly_trend(training(spark, base_dir))
+    return R.yearly_trend(training(spark, base_dir, MILK_BY_PLACE))
 
 
 def district_year_panel(spark, base_dir):
-    return R.district_year_panel(cleaned(spark, base_dir))
-
+    return R.district_year_panel(cleaned(spark, base_dir, MILK_BY_PLACE))
 
 
 # ---------------------------------------------------------------- fieldwork quality

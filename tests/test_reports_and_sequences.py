@@ -62,7 +62,6 @@ def test_short_groups_give_no_samples(spark):
 
 
 def test_split_of_eleven_samples(spark):
-    assert SQ.split_labels(11) == (6, 2, 3)
     df = spark.createDataFrame([("a", s) for s in range(4, 15)], "dzongkhag string, step bigint")
     got = [r["split"] for r in SQ.ordered_split(df).orderBy("step").collect()]
     assert got == ["fit"] * 6 + ["validation"] * 2 + ["test"] * 3
