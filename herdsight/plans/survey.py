@@ -144,13 +144,15 @@ def remove_outliers_sequential(spark, base_dir):
 
 
 def within_fences_in_turn(df: DataFrame, measures: list[str]) -> DataFrame:
-    """Rows that lie within every measure's fences, each fitted on the rows left by those before it."""
+    """Rows that lie within every measure's fences, each fitted on the rows left by those before it.
+
+    NULL lies within no fences, nor does NaN, which Spark orders above all numbers.
+    """
     within = F.lit(True)
     for c in measures:
         fence = P.fitted_fences(df.where(within).select(col(c)), [c]).get(c)
         if fence:
-            v = col(c).cast("double")
-            within &= v.isNotNull() & ~F.isnan(v) & v.between(fence["lower"], fence["upper"])
+            within &= col(c).cast("double").between(fence["lower"], fence["upper"])
     return df.where(within)
 
 
