@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, folder) and returns the next stage's documents; the last one returns
-the pieces of the packed sequences.  `folder` holds the labels and the benchmark.
+the pieces of the packed sequences with their tokens.  `folder` holds the labels and the benchmark.
 """
 
 from __future__ import annotations

@@ -44,12 +44,13 @@ def _places(spans: Column) -> Column:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training sequences of 4096 tokens that mix the sources evenly."""
-    return packed(table(spark, folder, "documents"))
+    return packed(table(spark, folder, "documents")).drop("tokens")
 
 
 def packed(docs: DataFrame) -> DataFrame:
+    """The pieces with their tokens, and a checksum of these."""
     pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END_ID)
-    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "tokens")
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
