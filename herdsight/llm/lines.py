@@ -2,8 +2,8 @@
 
 Lines are compared by their words, which lie between spaces.  Equal lines are duplicates; so are lines of NEAR_WORDS words or
 more that one edit (a word inserted, removed or replaced) turns into each other.  They are found by
-their deletion neighbourhoods: every line emits a hashed key for itself and for each way to leave
-one word out, equal keys are joined, and the edit distance of what meets is verified.
+their neighbourhoods: every line emits a hashed key for each way to leave one word out or to make
+room for one, equal keys are joined, and the edit distance of what meets is verified.
 
 One edit leaves the first or the last half of a line as it was.  So only lines that share a half with
 another line emit their neighbourhood, and the text of all others is not looked at again.  Each
@@ -22,10 +22,8 @@ from herdsight.llm.shared import materialize
 
 MIN_WORDS = 5
 NEAR_WORDS = 10
-PRIME = (1 << 61) - 1
 LINE = ["a", "b"]  # two hashes of a line's text
 PLACE = ["id", "mark", "no"]  # document, hash of its text, position
-WHOLE, SHORTER, OPEN = 0, 1, 2
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -86,38 +84,35 @@ def _near_earlier(texts: DataFrame) -> DataFrame:
     keys = materialize(_neighbourhoods(texts), "neighbourhoods")
     met = keys.groupBy("hash").agg(F.min("line.a").alias("least"), F.max("line.a").alias("most")).where("least != most")
     keys = materialize(keys.join(met.hint("shuffle_hash"), "hash", "left_semi").join(texts.select("line", "place"), "line"), "shared-neighbourhoods")
-    me = F.struct("place", "line")
-    earliest = keys.groupBy("hash").agg(F.min(F.when(F.col("kind") != SHORTER, me)).alias("whole"),
-                                        F.min(F.when(F.col("kind") != WHOLE, me)).alias("shorter"))
-    met = keys.join(earliest, "hash").select("line", "place", F.when(F.col("kind") == WHOLE, F.col("shorter")).otherwise(F.col("whole")).alias("other"))
-    pairs = met.where("other.place < place").select("line", F.col("other.line").alias("earlier")).distinct()
+    earliest = keys.groupBy("hash").agg(F.min(F.struct("place", "line")).alias("other"))
+    pairs = keys.join(earliest, "hash").where("other.place < place").select("line", F.col("other.line").alias("earlier")).distinct()
     words = texts.select("line", "words")
     both = pairs.join(words, "line").join(words.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
     return both.where(_one_edit(F.col("words"), F.col("earlier_words"))).select("line").distinct()
 
 
 def _neighbourhoods(texts: DataFrame) -> DataFrame:
-    """(line, kind, hash): each line whole, with each word left out (shorter), and with each word's place open.
+    """(line, hash): each line with each word's place left open, and with a place opened before, between and after its words.
 
-    A text's hash is the sum of the hashes of its word pairs, so that leaving a word out changes few
-    terms and each key takes the same time.  Sums stay below PRIME.
+    A key stands for the words before the open place and those after it, in their order, so any two
+    lines under one key are one edit apart.  Words are hashed with their distance from the line's
+    start (ahead) or end (behind) and joined by exclusive or; running values give all keys of a line.
     """
-    def pairs(text: Column, step: int) -> Column:
-        """Hashes of the words that lie step apart."""
-        return F.transform(F.sequence(F.lit(0), F.size(text) - 1 - step), lambda i: F.xxhash64(text[i], text[i + step]).bitwiseAND(F.lit(PRIME)) % PRIME)
-
-    padded = texts.select("line", F.concat(F.array(F.lit("")), "words", F.array(F.lit(""))).alias("text"))
-    bound = F.transform(F.array("text"), lambda t: F.struct(pairs(t, 1).alias("next"), pairs(t, 2).alias("skip")))[0]
-    hashed = padded.select("line", (F.size("text") - 2).alias("size"), bound.alias("pairs")).select(
-        "line", "size", "pairs", F.aggregate("pairs.next", F.lit(0).cast("long"), lambda s, x: (s + x) % PRIME).alias("total"))
-    steps = F.arrays_zip(F.slice("pairs.next", F.lit(1), F.col("size")).alias("before"), F.slice("pairs.next", F.lit(2), F.col("size")).alias("after"),
-                         F.col("pairs.skip").alias("skip"))
-    left_out = hashed.select("line", "size", "total", F.posexplode(steps).alias("at", "pair"))
-    rest = F.col("total") - F.col("pair.before") - F.col("pair.after")
-    open_ = F.struct(F.lit(OPEN).alias("kind"), F.xxhash64("at", "size", F.pmod(rest, F.lit(PRIME))).alias("hash"))
-    shorter = F.struct(F.lit(SHORTER).alias("kind"), F.xxhash64(F.lit(-1), F.col("size") - 1, F.pmod(rest + F.col("pair.skip"), F.lit(PRIME))).alias("hash"))
-    return left_out.select("line", F.explode(F.array(open_, shorter)).alias("key")).select("line", "key.*").unionByName(
-        hashed.select("line", F.lit(WHOLE).alias("kind"), F.xxhash64(F.lit(-1), "size", "total").alias("hash")))
+    marks = F.transform("words", lambda w, i: F.struct(F.xxhash64(i, w).alias("ahead"), F.xxhash64(i - F.size("words"), w).alias("behind")))
+    hashed = texts.select("line", F.transform(F.array(marks), lambda m: F.struct(
+        m["behind"].alias("behind"), _running_xor(F.concat(
+            F.array(F.aggregate(m["behind"], F.lit(0).cast("long"), lambda s, x: s.bitwiseXOR(x))),
+            F.transform(m, lambda x: x["ahead"].bitwiseXOR(x["behind"])))).alias("opened")))[0].alias("of"))
+    places = hashed.select("line", (F.size("of.opened") - 1).alias("size"), F.posexplode(F.arrays_zip("of.opened", "of.behind")).alias("at", "key"))
+    opened = F.xxhash64("at", "size", "key.opened")
+    left_open = F.when(F.col("key.behind").isNotNull(), F.xxhash64("at", F.col("size") - 1, F.col("key.opened").bitwiseXOR(F.col("key.behind"))))
+    return places.select("line", F.explode(F.array(opened, left_open)).alias("hash")).where("hash is not null")
+
+
+def _running_xor(values: Column) -> Column:
+    """Each value joined with all before it, over steps that double, so that long lines take little longer a word."""
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(steps, values, lambda s, step: F.transform(s, lambda x, i: F.when(i >= step, x.bitwiseXOR(s[i - step])).otherwise(x)))
 
 
 def _one_edit(a: Column, b: Column) -> Column:

@@ -47,6 +47,13 @@ def test_lines_match_all_pairs(spark):
     assert sum(r.n_removed for r in got) > 50 and all(len(r.text.split("\n")) == max(1, r.n_lines - r.n_removed) for r in got)
 
 
+def test_reordered_lines_do_not_hide_an_earlier_near_one(spark):
+    lines = ["the red box and the blue box weigh 5 kilograms each today", "the blue box and the red box weigh 5 kilograms each today",
+             "the blue box and the red box weigh 6 kilograms each today"]
+    got = deduplicate_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.row.doc_id: r.text for r in got} == {0: lines[0], 1: lines[1], 2: ""}
+
+
 def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     got = deduplicate_lines(odd_documents).collect()
     assert len(got) == odd_documents.count()
