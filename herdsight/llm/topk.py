@@ -34,14 +34,15 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20,
 
     Both tables hold an integer id and a vector of whole numbers.  A query meets every vector but
     those of its own id; with fewer than k, all are returned.  Rows with a null id, vector or
-    component, or with fewer components than the longest vector, take no part.  Scores are exact
+    component, or with another number of components than most vectors, take no part.  Scores are exact
     while they stay within 2 ** 53.
     """
     table, asked = (df.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & ~F.exists(vector_col, F.isnull))
                     .select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")) for df in (vectors, queries))
     table = materialize(table, "vectors")
-    width = F.lit(table.agg(F.max(F.size("vector"))).first()[0] or 0)
-    table, asked = (df.where((F.size("vector") == width) & (width > 0)) for df in (table, asked))
+    widths = table.groupBy(F.size("vector").alias("width")).count().where("width > 0")
+    usual = widths.agg(F.max(F.struct("count", "width"))["width"]).first()[0] or -1
+    table, asked = (df.where(F.size("vector") == usual) for df in (table, asked))
     sample = table.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
     if not sample:
         return table.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias(id_col), F.col("id").alias("score"))

@@ -27,3 +27,9 @@ def test_results_match_all_products(spark):
         got = top_inner_products(some, some.where("vec_id % 20 = 0"), k)
         assert sorted(map(tuple, got.collect())) == plain([tuple(r) for r in some.collect()], k)
     assert top_inner_products(df.where("false"), df.where("false"), 5).count() == 0
+
+
+def test_a_longer_vector_excludes_only_itself(spark):
+    rows = [(i, [float(i)] * 8) for i in range(30)]
+    df = spark.createDataFrame([*rows, (40, [1.0] * 9)], "vec_id long, vector array<double>")
+    assert sorted(map(tuple, top_inner_products(df, df.where("vec_id % 20 = 0"), 5).collect())) == plain(rows, 5)
