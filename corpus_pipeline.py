@@ -28,10 +28,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates: that of the smallest id, null last.
+
+    Ids may be null or repeat, so documents are told apart by a key that is written with them.
+    """
+    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicate_groups(keyed, shingle_words=3, max_bits=3, id_col="row_key")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(rank).alias("first"))
+    return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.llm.conftest import sentence
 
 
 def test_packed_pieces_hold_the_tokens(spark, odd_documents):
@@ -16,3 +17,12 @@ def test_packed_pieces_hold_the_tokens(spark, odd_documents):
         own = sorted((p for p in pieces if p.doc_id == r.doc_id), key=lambda p: p.start)
         want = tokenizer.encode(r.text, add_special_tokens=False).ids + [2]
         assert np.frombuffer(b"".join(p.tokens for p in own), "<u4").tolist() == want
+
+
+def test_groups_keep_one_document_whatever_its_id(spark):
+    first, second, third, fourth = (sentence(i, 60) for i in range(4))
+    rows = [(5, first), (2, first), (None, first), (None, second), (None, third), (7, fourth), (7, sentence(9, 60)), (8, second)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(2, first), (8, second), (None, third), (7, fourth), (7, sentence(9, 60))], key=str)
