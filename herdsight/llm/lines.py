@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from herdsight.llm.shared import materialize
 
-MIN_WORDS = 5
-NEAR_WORDS = 10
+NEAR_WORDS = 5  # in shorter lines one word is most of what they say: 'Chapter 1', 'Chapter 2'
 LINE = ["a", "b"]  # two hashes of a line's text
 PLACE = ["id", "mark", "no"]  # document, hash of its text, position
 
@@ -31,13 +30,13 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     The earliest line is that of the smallest id (null first), then the smallest text hash, then
     position.  A line goes if it equals an earlier one or is one edit away from it, even if that one
-    went itself.  Lines of fewer than MIN_WORDS words always stay.  Null texts stay null, with no lines.
+    went itself.  Blank lines always stay.  Null texts stay null, with no lines.
     Rows equal in id and text are one document read twice, and are treated alike.
     """
     lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"),
                         F.posexplode(F.split(text_col, "\n", -1)).alias("no", "line")).select("id", "mark", "no", F.trim("line").alias("text"))
     size = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit(""))) + 1
-    keyed = lines.withColumn("size", size).where(F.col("size") >= MIN_WORDS).select("*", F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
+    keyed = lines.withColumn("size", size).where(F.col("text").rlike(r"(?U)\S")).select("*", F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
     is_long = F.col("size") >= NEAR_WORDS
     places = materialize(keyed.select(*LINE, *PLACE, F.when(is_long, _ends(F.col("text"), F.col("size"))).alias("ends")), "lines")
 

@@ -2,7 +2,7 @@
 
 import random
 
-from herdsight.llm.lines import MIN_WORDS, NEAR_WORDS, deduplicate_lines
+from herdsight.llm.lines import NEAR_WORDS, deduplicate_lines
 from tests.llm.conftest import WORDS, sentence
 
 
@@ -23,9 +23,9 @@ def plain(docs):
         for line in text.split("\n"):
             words = line.split()
             near = any(w == words or min(len(w), len(words)) >= NEAR_WORDS and edits(w, words) <= 1 for w in seen)
-            if len(words) < MIN_WORDS or not near:
+            if not words or not near:
                 kept.append(line)
-            if len(words) >= MIN_WORDS:
+            if words:
                 seen.append(words)
         out[i] = "\n".join(kept)
     return out
@@ -47,6 +47,12 @@ def test_lines_match_all_pairs(spark):
     assert sum(r.n_removed for r in got) > 50 and all(len(r.text.split("\n")) == max(1, r.n_lines - r.n_removed) for r in got)
 
 
+def test_short_lines_go_too(spark):
+    docs = [(0, "All rights reserved.\n\nReleased under the MIT License.\nChapter 1"), (1, "All rights reserved.\n\n\t\r\nReleased under the BSD License.\nChapter 2\n\t\r")]
+    got = deduplicate_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.row.doc_id: r.text for r in got} == {0: docs[0][1], 1: "\n\t\r\nChapter 2\n\t\r"}
+
+
 def test_reordered_lines_do_not_hide_an_earlier_near_one(spark):
     lines = ["the red box and the blue box weigh 5 kilograms each today", "the blue box and the red box weigh 5 kilograms each today",
              "the blue box and the red box weigh 6 kilograms each today"]
