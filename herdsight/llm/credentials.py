@@ -3,7 +3,7 @@
 Three patterns find credentials that stand alone: assignments to a telling name, cloud access
 keys and long hexadecimal runs.  Weaker parts (an account name, a value assigned to a short
 name such as `pwd`, the address of a service) are common in clean text.  They are reported only
-when a complementary part lies in the same scope, a stretch of SCOPE characters around them:
+when a complementary part lies in the same scope, with at most SCOPE characters between the two:
 an interval join links identifiers, secrets and endpoints of one text.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from herdsight.llm.shared import materialize
 
 SCOPE = 200
+NAME_STARTS = r"(?<![\p{L}\p{N}])"  # also behind a prefix that ends with _ or -, as in DB_PASS
 
 # kind: (pattern, group measured, its least length, role in linking); kinds stand in order of report
 CERTAIN = {
@@ -23,8 +24,8 @@ CERTAIN = {
     "hex": (r"[0-9a-f]{32,}", 0, 32, "secret"),
 }
 WEAK = {
-    "weak_id": (r"""\b(?i:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""", 0, 0, "identifier"),
-    "weak_secret": (r"""\b(?i:pwd|pass|key|auth|credentials?)["']?\x20*[:=]\x20*["']?[^\s"']{6,}""", 0, 0, "secret"),
+    "weak_id": (NAME_STARTS + r"""(?i:user(?:_?name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""", 0, 0, "identifier"),
+    "weak_secret": (NAME_STARTS + r"""(?i:secret[_-]?access[_-]?key|pwd|pass|key|auth|credentials?)["']?\x20*[:=]\x20*["']?[^\s"']{6,}""", 0, 0, "secret"),
     "endpoint": (r"\b(?:[a-z][a-z0-9+]{1,12}://[\w.-]+(?::\d+)?|[\w-]+(?:\.[\w-]+)+:\d{2,5})", 0, 0, "endpoint"),
 }
 KINDS = CERTAIN | WEAK
@@ -76,11 +77,12 @@ def _linked(found: DataFrame) -> DataFrame:
     role = F.create_map(*[F.lit(x) for k, v in KINDS.items() for x in (k, v[3])])
     suspects = found.where(F.size("weak") > 0)
     parts = suspects.select("row", F.explode(F.concat("certain", "weak")).alias("span")).select(
-        "row", "span", role[F.col("span.kind")].alias("role"), F.floor(F.col("span.start") / SCOPE).alias("scope"))
+        "row", "span", role[F.col("span.kind")].alias("role"),
+        F.floor(F.col("span.start") / SCOPE).alias("first"), F.floor(F.col("span.end") / SCOPE).alias("last"))
     weak = parts.where(F.col("span.kind").isin(*WEAK)).select(
-        "row", "span", "role", F.explode(F.array(*[F.col("scope") + d for d in (-1, 0, 1)])).alias("scope"))
-    other = parts.select("row", "scope", F.col("role").alias("other_role"), F.col("span.start").alias("other_start"))
-    near = F.abs(F.col("span.start") - F.col("other_start")) <= SCOPE
+        "row", "span", "role", F.explode(F.sequence(F.col("first") - 1, F.col("last") + 1)).alias("scope"))
+    other = parts.select("row", F.explode(F.sequence("first", "last")).alias("scope"), F.col("role").alias("other_role"), F.col("span").alias("other_span"))
+    near = F.greatest("span.start", "other_span.start") - F.least("span.end", "other_span.end") <= SCOPE
     complementary = (F.col("role") != F.col("other_role")) & ((F.col("role") == "secret") | (F.col("other_role") == "secret"))
     met = weak.alias("w").join(other.alias("o"), (F.col("w.row") == F.col("o.row")) & (F.col("w.scope") == F.col("o.scope"))
                                & near & complementary, "left_semi")
