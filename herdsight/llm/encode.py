@@ -4,7 +4,8 @@ Texts repeat their words.  A column is cut where no token can cross, each distin
 encoded once, and the ids are gathered back into the order of the texts.  Cuts lie before a
 space that precedes a visible character, between ASCII letters and punctuation other than an
 apostrophe, and around a single line feed between such characters; tokenizers that first split
-text into words, numbers and punctuation runs never join these.
+text into words, numbers and punctuation runs never join these.  Tokens that the file adds to its
+vocabulary, such as <|endoftext|>, are pieces of their own and become one id, as in the library.
 """
 
 from __future__ import annotations
@@ -32,12 +33,14 @@ _VISIBLE[0xC3:0xE0] = True  # first bytes of characters from U+00C0 to U+07FF, n
 
 
 class ColumnEncoder:
-    """Encodes text columns with one tokenizer file, without special tokens."""
+    """Encodes text columns with one tokenizer file, without adding special tokens."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = pa.array(added, pa.large_string())
+        self.find_added = re.compile("|".join(map(re.escape, added)).encode()).finditer if added else lambda _: ()
         self.letters = self._letters()
         self.plain = "^ ?[" + re.escape("".join(map(chr, self.letters))) + "]+$"
         self.lead = self._split(" a")[0][:-1]
@@ -64,7 +67,7 @@ class ColumnEncoder:
         ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
         ends = ends - ends[0]
-        starts = _cuts(data, ends)
+        starts = _cuts(data, ends, self._added_places(texts, data, ends))
         pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)).dictionary_encode()
         known, sizes = self._distinct(pieces.dictionary)
         code = pieces.indices.to_numpy()
@@ -79,9 +82,16 @@ class ColumnEncoder:
         out[~is_end] = known[source]
         return out, counts
 
+    def _added_places(self, texts: pa.LargeStringArray, data: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+        """Start and end in data of each added token that stands in a text."""
+        holds = np.zeros(len(texts), bool)
+        for token in self.added.to_pylist():
+            holds |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        return [(ends[i] + m.start(), ends[i] + m.end()) for i in np.flatnonzero(holds) for m in self.find_added(data[ends[i]:ends[i + 1]])]
+
     def _distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct pieces one after another, and the number of ids of each."""
-        is_plain = pc.match_substring_regex(pieces, self.plain).to_numpy(zero_copy_only=False)
+        is_plain = pc.and_not(pc.match_substring_regex(pieces, self.plain), pc.is_in(pieces, self.added)).to_numpy(zero_copy_only=False)
         table, merge = {**self.letters, 32: self.lead}, self.tokenizer.model.tokenize
         encoded = np.empty(len(pieces), object)
         for i, word in zip(np.flatnonzero(is_plain), pieces.filter(pa.array(is_plain)).to_pylist()):
@@ -103,8 +113,8 @@ def _slices(texts: pa.Array) -> list[pa.Array]:
     return [texts.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a]
 
 
-def _cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Offsets at which pieces start, the end of the data included."""
+def _cuts(data: np.ndarray, ends: np.ndarray, whole: list[tuple[int, int]]) -> np.ndarray:
+    """Offsets at which pieces start, the end of the data included.  Each stretch in whole is one piece."""
     cut = np.zeros(len(data) + 1, bool)
     if len(data) > 2:
         kind, solid = _CLASS[data], _VISIBLE[data]
@@ -113,6 +123,9 @@ def _cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         plain = kind >= LETTER
         feed = np.flatnonzero((kind[1:-1] == FEED) & plain[:-2] & plain[2:]) + 1
         cut[feed] = cut[feed + 1] = True
+    for start, end in whole:
+        cut[start:end] = False
+        cut[start] = cut[end] = True
     cut[ends] = True
     return np.flatnonzero(cut).astype(np.int64)
 

@@ -1,12 +1,14 @@
 """Column encoding, token files and packing against the tokenizer applied text by text."""
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from herdsight.llm.encode import column_encoder
 from herdsight.llm.packing import TurnClock, pack_documents
@@ -16,8 +18,14 @@ FILES = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.js
 PARTS = ["a", "B", "é", "ß", "İ", "日本", "🙂", " ", "  ", "\n", "\n\n", "\t", " ", "'", "'s", "'ll", ",", ".", "...", "|", "1", "23", "word", "Word", "́", "<|endoftext|>"]
 
 
+@lru_cache
+def fresh(path):
+    """The tokenizer as the library loads it."""
+    return Tokenizer.from_file(path)
+
+
 def plain(path, text):
-    return column_encoder(path).tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
+    return fresh(path).encode(text or "", add_special_tokens=False).ids + [2]
 
 
 @pytest.mark.parametrize("path", FILES)
@@ -29,6 +37,13 @@ def test_columns_encode_like_single_texts(path, some):
     assert got == [plain(path, t) for t in some]
 
 
+@pytest.mark.parametrize("path", FILES)
+def test_added_tokens_become_one_id(path):
+    some = ["one<|endoftext|>two", " <|endoftext|> ", "<|endof", "text|>"]
+    ids, counts = column_encoder(path).encode(pa.array(some), 2)
+    assert ids.tolist() == sum((plain(path, t) for t in some), []) and ids.tolist().count(fresh(path).token_to_id("<|endoftext|>")) == 2 and len(counts) == 4
+
+
 def test_token_files_hold_all_documents_in_order(odd_documents, tmp_path):
     parts = write_token_files(odd_documents, f"file://{tmp_path}/tokens", FILES[0], 2)
     got = sorted(read_token_files(parts).collect(), key=lambda r: r.start)
