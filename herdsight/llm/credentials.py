@@ -26,10 +26,11 @@ CERTAIN = {
 WEAK = {
     "weak_id": (NAME_STARTS + r"""(?i:user(?:_?name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""", 0, 0, "identifier"),
     "weak_secret": (NAME_STARTS + r"""(?i:secret[_-]?access[_-]?key|pwd|pass|key|auth|credentials?)["']?\x20*[:=]\x20*["']?[^\s"']{6,}""", 0, 0, "secret"),
-    "endpoint": (r"\b(?:[a-z][a-z0-9+]{1,12}://[\w.-]+(?::\d+)?|[\w-]+(?:\.[\w-]+)+:\d{2,5})", 0, 0, "endpoint"),
+    "endpoint": (r"(?:\b[a-z][a-z0-9+]{1,12}://[\w.-]++(?::\d+)?|(?<![\w.-])(?=[\w-]++\.[\w-])[\w.-]++:\d{2,5})", 0, 0, "endpoint"),
 }
 KINDS = CERTAIN | WEAK
 SPAN = "struct<start:int,kind_order:int,kind:string,end:int>"
+STRETCH = 64
 
 
 def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -50,26 +51,34 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def _spans(text: Column, kind: str) -> Column:
-    """Leftmost non-overlapping matches: each starts after all gaps and matches before it."""
+    """Leftmost non-overlapping matches: each starts after all gaps and matches before it.
+
+    An array grows by being copied, so spans are gathered in stretches of STRETCH matches: a text
+    full of matches takes time in proportion to their number.
+    """
     pattern, group, least, _ = KINDS[kind]
-    regex = F.lit(pattern)
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    hits = F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length)
-    measured = F.transform(F.regexp_extract_all(text, regex, F.lit(group)), F.length)
-    order = list(KINDS).index(kind)
+    regex, order, none = F.lit(pattern), list(KINDS).index(kind), F.array().cast(f"array<{SPAN}>")
+    measures = {"gap": F.split(text, pattern, -1), "hit": F.regexp_extract_all(text, regex, F.lit(0))}
+    if group:
+        measures["size"] = F.regexp_extract_all(text, regex, F.lit(group))
+    steps = F.arrays_zip(*[F.transform(m, F.length).alias(k) for k, m in measures.items()])  # the last gap has no match
 
     def add(state: Column, step: Column) -> Column:
         start = state["at"] + step["gap"]
         span = F.struct(start.alias("start"), F.lit(order).alias("kind_order"), F.lit(kind).alias("kind"),
                         (start + step["hit"]).alias("end"))
-        none = F.array().cast(f"array<{SPAN}>")
         return F.struct((start + step["hit"]).alias("at"),
-                        F.concat(state["spans"], F.when(step["size"] >= least, F.array(span)).otherwise(none)).alias("spans"))
+                        F.concat(state["spans"], F.when(step["size" if group else "hit"] >= least, F.array(span)).otherwise(none)).alias("spans"))
+
+    def add_stretch(state: Column, stretch: Column) -> Column:
+        begin = F.struct(state["last"]["at"].alias("at"), none.alias("spans"))
+        return F.struct(F.aggregate(stretch, begin, add).alias("last"), F.concat(state["done"], F.array(state["last"]["spans"])).alias("done"))
 
-    steps = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"), measured.alias("size"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(steps, empty, add, lambda s: s["spans"])).otherwise(
-        F.array().cast(f"array<{SPAN}>"))
+    stretches = F.transform(F.array(steps), lambda all_steps: F.transform(
+        F.sequence(F.lit(1), F.size(all_steps), F.lit(STRETCH)), lambda first: F.slice(all_steps, first, STRETCH)))[0]
+    empty = F.struct(F.struct(F.lit(0).alias("at"), none.alias("spans")).alias("last"), F.array().cast(f"array<array<{SPAN}>>").alias("done"))
+    spans = F.aggregate(stretches, empty, add_stretch, lambda s: F.flatten(F.concat(s["done"], F.array(s["last"]["spans"]))))
+    return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
 def _linked(found: DataFrame) -> DataFrame:
