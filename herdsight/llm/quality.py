@@ -76,7 +76,10 @@ def _encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         single = np.where(data < SINGLES, data, 0).astype(np.int64)  # characters beyond ASCII count as one
         pair = (data[:-1].astype(np.int64) * 31 + data[1:] * np.int64(7)) % PAIRS
         rows[:, :SINGLES] = np.bincount(passage * SINGLES + single, minlength=len(rows) * SINGLES).reshape(-1, SINGLES)
-        rows[:, SINGLES:-2] = np.bincount(passage[:-1] * PAIRS + pair, minlength=len(rows) * PAIRS).reshape(-1, PAIRS)
+        within = np.ones(len(data), bool)  # the last character of a text has no pair
+        within[(np.cumsum(sizes) - 1)[sizes > 0]] = False
+        within = within[:-1]
+        rows[:, SINGLES:-2] = np.bincount((passage[:-1] * PAIRS + pair)[within], minlength=len(rows) * PAIRS).reshape(-1, PAIRS)
     total = np.maximum(rows[:, :SINGLES].sum(1, keepdims=True), 1)
     rows[:, :-2] = np.sqrt(rows[:, :-2] / total)
     rows[:, -2] = (rows[:, SINGLES:-2] ** 4).sum(1)  # high where few pairs repeat

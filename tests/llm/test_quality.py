@@ -52,3 +52,12 @@ def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     model = fit_quality_model(labelled.where("false"))
     assert {r.score for r in score_documents(odd_documents, model).collect()} == {0.5}
     assert score_documents(no_documents, model).count() == 0
+
+
+def test_scores_do_not_depend_on_other_rows(spark):
+    docs = table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents").select("doc_id", "text")
+    model = fit_quality_model(docs.selectExpr("doc_id", "text", "doc_id % 2 as quality"))
+    scores = [{r.doc_id: r.score for r in score_documents(rows, model).select("row.doc_id", "score").collect()}
+              for rows in (docs.orderBy("doc_id"), docs.orderBy("text"), docs.repartition(7))]
+    for other in scores[1:]:
+        assert other.keys() == scores[0].keys() and max(abs(other[k] - s) for k, s in scores[0].items()) < 1e-5
