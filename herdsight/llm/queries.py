@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdsight.llm import chat, credentials, decontaminate, lines, packing, quality, sharding, simhash, token_files, topk
+from herdsight.llm import chat, credentials, decontaminate, lines, mixing, packing, quality, sharding, simhash, token_files, topk
 from herdsight.llm.shared import shared_folder
 
 END_ID = 2
@@ -113,3 +113,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings").where(finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("vector"))
     return topk.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=20).select("query_id", "rank", "vec_id", "score")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A mixture half as large again as all documents, with sources weighing 3, 1 and 2 in turn: what it takes of each document."""
+    mix = mixing.mix_sources(table(spark, folder, "documents"), weights=(3, 1, 2), total_share=1.5, most_repeats=2)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "parts")
