@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdsight.llm import chat, credentials, decontaminate, lines, mixing, packing, quality, sharding, simhash, token_files, topk
+from herdsight.llm import chat, credentials, decontaminate, divergence, lexical, lines, mixing, packing, quality, sharding, simhash, token_files, topk
 from herdsight.llm.shared import shared_folder
 
 END_ID = 2
@@ -119,3 +119,13 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A mixture half as large again as all documents, with sources weighing 3, 1 and 2 in turn: what it takes of each document."""
     mix = mixing.mix_sources(table(spark, folder, "documents"), weights=(3, 1, 2), total_share=1.5, most_repeats=2)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "parts")
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For every source of every language, the other sources by how far their words differ, and its ten most telling words."""
+    return divergence.source_divergence(table(spark, folder, "documents"), least_documents=10, top_terms=10)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return lexical.search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=50)
