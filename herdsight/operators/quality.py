@@ -73,3 +73,20 @@ def sorted_panel(merged: DataFrame, n_partitions: int | None = None) -> DataFram
              F.col(KEY).asc_nulls_last()]
     ranked = global_rank(narrow, order, "rank", n_partitions)
     return ranked.select("rank", DISTRICT, PERIOD, KEY)
+
+
+def consolidate(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per combination of the keys: n_rows, disputed, and what the other columns' values agree on.
+
+    A column is NULL where no row has a value or the values differ; disputed names, in order,
+    those that differ.  Text is compared exactly.
+    """
+    others = [f for f in df.schema.fields if f.name not in keys]
+    values = {f.name: F.when(~is_missing(f.name, f.dataType), col(f.name)) for f in others}
+    found = df.groupBy(*[col(k) for k in keys]).agg(
+        F.count("*").alias("n_rows"), *[e for i, f in enumerate(others) for e in (F.min(values[f.name]).alias(f"lo{i}"), F.max(values[f.name]).alias(f"hi{i}"))])
+    at = {f.name: i for i, f in enumerate(others)}
+    differ = [F.when(F.col(f"lo{at[name]}") != F.col(f"hi{at[name]}"), F.lit(name)) for name in sorted(at)]
+    disputed = F.array_compact(F.array(*differ)) if differ else F.array().cast("array<string>")
+    return found.select(*[col(k) for k in keys], "n_rows", disputed.alias("disputed"),
+                        *[F.when(F.col(f"lo{i}") == F.col(f"hi{i}"), F.col(f"lo{i}")).alias(name) for name, i in at.items()])

@@ -36,10 +36,10 @@ def random_forest(seed: int = SEED) -> RandomForestRegressor:
                                  seed=seed)
 
 
-def boosted_trees(seed: int = SEED) -> GBTRegressor:
-    """20 rounds, depth 5, 32 bins, step 0.1, squared loss, all features per split."""
-    return GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=20, maxDepth=5,
-                        maxBins=32, stepSize=0.1, lossType="squared", seed=seed)
+def boosted_trees(seed: int = SEED, rounds: int = 20, depth: int = 5, step: float = 0.1) -> GBTRegressor:
+    """32 bins, squared loss, all features per split."""
+    return GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=rounds, maxDepth=depth,
+                        maxBins=32, stepSize=step, lossType="squared", seed=seed)
 
 
 def preparation(df: DataFrame, keep_unseen: bool) -> Pipeline:
@@ -62,8 +62,16 @@ def preparation(df: DataFrame, keep_unseen: bool) -> Pipeline:
 def fit_survey_model(survey: DataFrame, regressor, keep_unseen: bool) -> tuple[PipelineModel, DataFrame]:
     """Fit cleaning, encoding and the regressor on a sanitized merged table.
 
-    Returns the whole model and the prepared training rows: interview key,
-    district, measures and features.  Bootstrap samples depend on where rows
+    Returns the whole model and the prepared training rows.
+    """
+    prep, train = prepare_rows(survey, keep_unseen)
+    return PipelineModel(stages=[*prep.stages, regressor.fit(train)]), train
+
+
+def prepare_rows(survey: DataFrame, keep_unseen: bool) -> tuple[PipelineModel, DataFrame]:
+    """The fitted preparation, and the prepared rows: interview key, district, measures and features.
+
+    Bootstrap samples depend on where rows
     lie, so rows are always dealt by interview key to spark.sql.shuffle.partitions
     partitions and sorted there, whatever the files and the cluster look like.
     """
@@ -71,10 +79,20 @@ def fit_survey_model(survey: DataFrame, regressor, keep_unseen: bool) -> tuple[P
     key = ID_COLUMNS[0]
     kept = [key, DISTRICT, *P.measure_columns(survey), "features"]
     partitions = int(survey.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    train = cut_lineage(prep.transform(survey).select(*[col(c) for c in kept])
-                        .repartition(partitions, col(key)).sortWithinPartitions(key, PERIOD, LABEL))
-    reg = regressor.fit(train)
-    return PipelineModel(stages=list(prep.stages) + [reg]), train
+    return prep, cut_lineage(prep.transform(survey).select(*[col(c) for c in kept])
+                             .repartition(partitions, col(key)).sortWithinPartitions(key, PERIOD, LABEL))
+
+
+def input_columns(model: PipelineModel) -> dict[str, str]:
+    """The column that holds each input once categories are indexed."""
+    categories = set(fitted_stage(model, StringIndexerModel).getInputCols())
+    return {c: FE.indexed_name(c) if c in categories else c for c in feature_manifest(model)}
+
+
+def split_at_indexes(model: PipelineModel) -> tuple[PipelineModel, PipelineModel]:
+    """The stages up to the indexed categories, and those from there to the prediction."""
+    at = model.stages.index(fitted_stage(model, OneHotEncoderModel))
+    return PipelineModel(stages=model.stages[:at]), PipelineModel(stages=model.stages[at:])
 
 
 def regression_metrics(scored: DataFrame, label: str = LABEL,
@@ -95,7 +113,7 @@ def regression_metrics(scored: DataFrame, label: str = LABEL,
                       F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias("r2"))
 
 
-def _stage(model: PipelineModel, kind):
+def fitted_stage(model: PipelineModel, kind):
     for s in model.stages:
         if isinstance(s, kind):
             return s
@@ -104,16 +122,16 @@ def _stage(model: PipelineModel, kind):
 
 def feature_manifest(model: PipelineModel) -> list[str]:
     """Input columns in feature-vector order (category blocks named by their source column)."""
-    asm = _stage(model, VectorAssembler)
-    idx = _stage(model, StringIndexerModel)
+    asm = fitted_stage(model, VectorAssembler)
+    idx = fitted_stage(model, StringIndexerModel)
     by_vec = {FE.vector_name(c): c for c in idx.getInputCols()}
     return [by_vec.get(c, c) for c in asm.getInputCols()]
 
 
 def slot_owners(model: PipelineModel) -> list[str]:
     """The input column that owns each feature-vector slot."""
-    idx = _stage(model, StringIndexerModel)
-    ohe = _stage(model, OneHotEncoderModel)
+    idx = fitted_stage(model, StringIndexerModel)
+    ohe = fitted_stage(model, OneHotEncoderModel)
     labels = dict(zip(idx.getInputCols(), idx.labelsArray))
     keep = ohe.getHandleInvalid() == "keep"
     owners = []

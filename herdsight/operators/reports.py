@@ -10,6 +10,9 @@ depend on the order in which partitions are added.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,6 +119,65 @@ def district_year_panel(clean: DataFrame, measures=MILK_MEASURES) -> DataFrame:
                       *[exact_sum(col(m)).alias(m) for m in measures]))
 
 
+def matched_difference(clean: DataFrame, answer: str, measure: str, place: str, alike: list[str]) -> DataFrame:
+    """(place, n_yes, n_matched, plain_difference, difference) of a measure between 'Yes' and 'No' rows.
+
+    `difference` compares each 'Yes' row with the mean of the 'No' rows that agree with it in place and
+    in the columns alike; those without such a row are not matched.  Groups of comparable rows are
+    summed first, so no row meets another.
+    """
+    yes, no = col(answer) == "Yes", col(answer) == "No"
+    value = col(measure).cast(SUM_DECIMAL)
+    groups = clean.where(yes | no).groupBy(col(place), *[col(c) for c in alike]).agg(
+        F.count_if(yes).alias("yes"), F.count_if(no).alias("no"), F.sum(F.when(yes, value)).alias("yes_sum"), F.sum(F.when(no, value)).alias("no_sum"))
+    matched = (F.col("yes") > 0) & (F.col("no") > 0)
+    gap = F.when(matched, F.col("yes_sum").cast("double") - F.col("yes") * (F.col("no_sum").cast("double") / F.nullif("no", F.lit(0))))
+    n_matched = F.sum(F.when(matched, F.col("yes")).otherwise(0))
+
+    def mean(part: str) -> Column:
+        return F.sum(f"{part}_sum").cast("double") / F.nullif(F.sum(part), F.lit(0))
+
+    return groups.groupBy(col(place)).agg(F.sum("yes").alias("n_yes"), n_matched.alias("n_matched"), (mean("yes") - mean("no")).alias("plain_difference"),
+                                          (F.sum(gap) / F.nullif(n_matched, F.lit(0))).alias("difference"))
+
+
+def report_cube(clean: DataFrame, answer: str = "ai_services_used", measures=MILK_MEASURES) -> DataFrame:
+    """Sums of deaths and milk per district, year and answer: one scan that serves all grouped reports."""
+    deaths = death_columns(clean)
+    return clean.groupBy(col(DISTRICT), col(PERIOD), col(answer).alias("answer")).agg(
+        *[F.coalesce(F.sum(col(d).cast("bigint")), F.lit(0)).alias(d) for d in deaths],
+        *[F.sum(col(m).cast(SUM_DECIMAL)).alias(m) for m in measures], F.count(col(measures[0])).alias("_n"))
+
+
+def report_rows(cube: DataFrame, measures=MILK_MEASURES) -> DataFrame:
+    """(report, dzongkhag, year, series, value) of the grouped reports, from their cube.
+
+    `deaths_by_year` comes for all districts together (a NULL district) and for each one.
+    """
+    deaths = death_columns(cube)
+
+    def rows(report: str, figures: DataFrame, district: Column, year: Column, series: Column, value: Column) -> DataFrame:
+        return figures.select(F.lit(report).alias("report"), district.cast("string").alias(DISTRICT), year.cast("int").alias(PERIOD),
+                              series.alias("series"), value.cast("double").alias("value"))
+
+    def long(columns: list[str], *keys: str) -> DataFrame:
+        sums = cube.where(reduce(and_, [col(k).isNotNull() for k in keys])).groupBy(*[col(k) for k in keys]).agg(*[F.coalesce(F.sum(col(c)), F.lit(0)).alias(c) for c in columns])
+        return _unpivot(sums, list(keys), columns, "series", "value")
+
+    everywhere, always = F.lit(None), F.lit(None)
+    animal, value = tidy_animal_label(F.col("series")), F.sum("value")
+    yearly = long(deaths, PERIOD).groupBy(col(PERIOD), animal.alias("series")).agg(value.alias("value"))
+    local = long(deaths, DISTRICT, PERIOD).groupBy(col(DISTRICT), col(PERIOD), animal.alias("series")).agg(value.alias("value"))
+    means = cube.where("answer is not null").groupBy("answer").agg((F.sum(measures[0]).cast("double") / F.nullif(F.sum("_n"), F.lit(0))).alias("value"))
+    plain = F.col("series"), F.col("value")
+    return reduce(DataFrame.unionByName, [
+        rows("deaths_by_year", yearly, everywhere, col(PERIOD), *plain),
+        rows("deaths_by_year", local, col(DISTRICT), col(PERIOD), *plain),
+        rows("deaths_heatmap", long(deaths, DISTRICT), col(DISTRICT), always, *plain),
+        rows("mean_milk_by_ai_service", means, everywhere, always, F.col("answer"), F.col("value")),
+        rows("yearly_milk_trend", long(list(measures), PERIOD), everywhere, col(PERIOD), *plain)])
+
+
 def distinct_values(df: DataFrame, name: str) -> DataFrame:
     return df.select(col(name)).distinct()
 

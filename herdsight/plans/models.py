@@ -3,18 +3,23 @@
 Training jobs fit one `PipelineModel` from the raw merged rows (cleaning
 statistics included) and write their by-products (cleaned and winsorized tables, outlier reports,
 a prediction listing, the feature list, the saved model) under a job folder.
-Within one session a fitted model is reused by the jobs that report on it.
+Within one session a fitted model is reused by the jobs that report on it,
+as long as the extracts stay the same.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdsight.functions.columns import col
+from herdsight.functions.columns import col, value_or_null
 from herdsight.operators import clean as C
 from herdsight.operators import drift as D
 from herdsight.operators import features as FE
@@ -22,15 +27,19 @@ from herdsight.operators import fieldwork as FW
 from herdsight.operators import profile as P
 from herdsight.operators import regression as RG
 from herdsight.operators import requests as RQ
+from herdsight.operators import resampling as RS
+from herdsight.operators import stages as ST
+from herdsight.operators.lineage import cut_lineage
 from herdsight.plans import survey as S
-from herdsight.schema import AREA, DISTRICT, FORM_CATEGORIES, LABEL, PERIOD
+from herdsight.schema import AREA, DISTRICT, FORM_CATEGORIES, LABEL, PERIOD, YEARS
 from herdsight.sources import extracts as X
 from herdsight.sources import sinks
 
 KEY = "interview_key"
+RAW_LABEL = "_raw_label"
 FOREST, BOOSTED = "random_forest", "boosted_trees"
 
-_FITTED: dict[tuple, tuple] = {}
+_FITTED: dict[tuple, tuple[str, tuple]] = {}
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,15 +163,44 @@ def _regressor(kind: str):
     return RG.random_forest() if kind == FOREST else RG.boosted_trees()
 
 
-def fitted(spark: SparkSession, base_dir: str, kind: str):
-    """(model, scored training rows) of the survey model of this kind, fitted once per session."""
-    key = (spark.sparkContext.applicationId, base_dir, kind)
-    if key not in _FITTED:
+def _once(spark: SparkSession, base_dir: str, name: tuple, fit: Callable[[], tuple]) -> tuple:
+    """What fit returns, kept for the session until one of the extracts changes."""
+    key = (spark.sparkContext.applicationId, base_dir, *name)
+    version = sinks.version(spark, [X.extract_path(base_dir, y) for y in YEARS])
+    if key not in _FITTED or _FITTED[key][0] != version:
+        _FITTED[key] = version, fit()
+    return _FITTED[key][1]
+
+
+def fitted(spark: SparkSession, base_dir: str, kind: str) -> tuple[PipelineModel, DataFrame]:
+    """(model, scored training rows) of the survey model of this kind."""
+    def fit():
+        model, train = RG.fit_survey_model(S.survey(spark, base_dir), _regressor(kind), keep_unseen=(kind == FOREST))
+        return model, model.stages[-1].transform(train)
+
+    return _once(spark, base_dir, (kind,), fit)
+
+
+def holdout(spark: SparkSession, base_dir: str, kind: str, test_year: int) -> tuple[PipelineModel, int, DataFrame]:
+    """(model, number of training rows, test rows) of a model that never saw the test year.
+
+    Test rows hold the interview key, the raw label and the inputs, cleaned with what the model learned
+    and with categories indexed.
+    """
+    def fit():
         survey = S.survey(spark, base_dir)
-        model, train = RG.fit_survey_model(survey, _regressor(kind), keep_unseen=(kind == FOREST))
-        scored = model.stages[-1].transform(train)
-        _FITTED[key] = (model, scored)
-    return _FITTED[key]
+        model, train = RG.fit_survey_model(survey.where(col(PERIOD) < F.lit(test_year)), _regressor(kind), keep_unseen=(kind == FOREST))
+        cleaned, _ = RG.split_at_indexes(model)
+        test = cleaned.transform(raw_labels(survey, test_year)).select(KEY, RAW_LABEL, *[col(c) for c in RG.input_columns(model).values()])
+        return model, train.count(), cut_lineage(test)
+
+    return _once(spark, base_dir, (kind, test_year), fit)
+
+
+def raw_labels(survey: DataFrame, year: int) -> DataFrame:
+    """The year's rows that have a label, which is kept as it is beside the one that models clean."""
+    return survey.where((col(PERIOD) == F.lit(year)) & value_or_null(LABEL, survey.schema[LABEL].dataType).isNotNull()) \
+                 .withColumn(RAW_LABEL, col(LABEL).cast("double"))
 
 
 def _metrics_row(kind: str, scored: DataFrame) -> DataFrame:
@@ -181,8 +219,8 @@ def listing(scored: DataFrame, n: int = 20) -> DataFrame:
 def _write_by_products(spark, base_dir, kind, model, scored, forest: bool):
     root = sinks.job_root(spark, base_dir) + f"/{kind}"
     # The model's own means and fences: no statistic is fitted twice.
-    clean = C.clean_survey_table(S.merged(spark, base_dir), model.stages[1].get_means())
-    train = C.prepare_training_table(clean, model.stages[3].get_fences())
+    clean = C.clean_survey_table(S.merged(spark, base_dir), RG.fitted_stage(model, ST.MeanImputerModel).get_means())
+    train = C.prepare_training_table(clean, RG.fitted_stage(model, ST.WinsorizerModel).get_fences())
     if forest:
         sinks.write_csv(clean, root + "/cleaned")
         sinks.write_table(P.outlier_summary(S.survey(spark, base_dir)), root + "/outliers_raw")
@@ -261,17 +299,55 @@ def select_milk_model(spark, base_dir, test_year: int = 2024):
 
 def _holdout_metrics(spark, base_dir, kind: str, test_year: int) -> DataFrame:
     """Errors on the test year's raw labels of a model fitted on the years before it."""
-    survey = S.survey(spark, base_dir)
-    train_rows = survey.where(col(PERIOD) < F.lit(test_year))
-    model, train = RG.fit_survey_model(train_rows, _regressor(kind), keep_unseen=(kind == FOREST))
-    test = (survey.where((col(PERIOD) == F.lit(test_year)) & col(LABEL).isNotNull())
-                  .withColumn("_raw_label", col(LABEL).cast("double")))
-    scored = model.transform(test)
-    m = RG.regression_metrics(scored, label="_raw_label")
-    return m.select(F.lit(train.count()).cast("bigint").alias("n_train"),
+    model, n_train, test = holdout(spark, base_dir, kind, test_year)
+    m = RG.regression_metrics(RG.split_at_indexes(model)[1].transform(test), label=RAW_LABEL)
+    return m.select(F.lit(n_train).cast("bigint").alias("n_train"),
                     F.col("n_rows").alias("n_test"), "rmse", "mae", "r2")
 
 
+def holdout_error_intervals(spark, base_dir, test_year: int = 2024):
+    """How far each error figure of the boosted model on an unseen round may be chance."""
+    model, _, test = holdout(spark, base_dir, BOOSTED, test_year)
+    return RS.error_intervals(RG.split_at_indexes(model)[1].transform(test), KEY, RAW_LABEL)
+
+
+def permutation_importances(spark, base_dir, test_year: int = 2024):
+    """How much worse the boosted model predicts an unseen round once an input is scrambled."""
+    model, _, test = holdout(spark, base_dir, BOOSTED, test_year)
+    return RS.scrambled_errors(test, RG.input_columns(model), RG.split_at_indexes(model)[1], RAW_LABEL)
+
+
+def tune_boosted_model(spark, base_dir, rounds=(10, 20), trees=((5, 0.1), (3, 0.2), (5, 0.3)), test_years=(2022, 2023, 2024)):
+    """The boosted model's error on unseen rounds for each number of rounds, tree depth and step.
+
+    Each test year is predicted from the years before it.  One fit serves all numbers of rounds, since
+    the error is known after each.  The settings with the lowest mean absolute error are fitted on all
+    years and saved.
+    """
+    survey = S.survey(spark, base_dir)
+    found = {(r, *tree): np.zeros(3) for tree in trees for r in rounds}  # test rows, squared errors, absolute errors
+    for year in test_years:
+        prep, train = RG.prepare_rows(survey.where(col(PERIOD) < F.lit(year)), keep_unseen=False)
+        test = cut_lineage(prep.transform(raw_labels(survey, year)).select("features", F.col(RAW_LABEL).alias(LABEL)))
+        n = test.count()
+
+        def errors(tree: tuple[int, float]) -> list[np.ndarray]:
+            model = RG.boosted_trees(rounds=max(rounds), depth=tree[0], step=tree[1]).fit(train)
+            return [np.array(model.evaluateEachIteration(test, loss)) for loss in ("squared", "absolute")]
+
+        with ThreadPool(len(trees)) as pool:  # small jobs of several fits share the cluster
+            for tree, (squared, absolute) in zip(trees, pool.map(errors, trees) if n else []):
+                for r in rounds:
+                    at = min(r, len(squared)) - 1
+                    found[r, *tree] += n, n * squared[at], n * absolute[at]
+    rows = [(*setting, int(n), math.sqrt(squares / n) if n else None, float(errors / n) if n else None) for setting, (n, squares, errors) in found.items()]
+    best = min(rows, key=lambda row: (math.inf if row[5] is None else row[5], *row[:3]))
+    model, _ = RG.fit_survey_model(survey, RG.boosted_trees(rounds=best[0], depth=best[1], step=best[2]), keep_unseen=False)
+    sinks.save_model(model, model_path(spark, base_dir, "tuned"))
+    return spark.createDataFrame([(*row, row is best) for row in rows],
+                                 "rounds int, max_depth int, step double, n_test bigint, rmse double, mae double, selected boolean")
+
+
 def error_by_district(spark, base_dir):
     _, scored = fitted(spark, base_dir, BOOSTED)
     e = F.col("prediction") - col(LABEL)

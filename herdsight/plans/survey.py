@@ -6,20 +6,25 @@ their building blocks live in `herdsight.operators`.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from herdsight.functions.columns import col, death_columns, sql_type_name
+from herdsight.functions.columns import col, death_columns, sql_type_name, value_or_null
 from herdsight.operators import clean as C
 from herdsight.operators import fieldwork as FW
+from herdsight.operators import oddness as O
 from herdsight.operators import profile as P
 from herdsight.operators import quality as QA
 from herdsight.operators import reports as R
-from herdsight.schema import DISTRICT, ID_COLUMNS, LABEL, PERIOD
+from herdsight.schema import AREA, DISTRICT, ID_COLUMNS, LABEL, PERIOD
 from herdsight.sources import extracts as X
 
 KEY = "interview_key"
+MILK_AND_HERD = ("qty_prod_milk", "qty_consumed_milk", "qty_processed_milk", "qty_sold_milk", "milching_jersey_cross", "milching_jersey_pure")
 MILK_BY_PLACE = (DISTRICT, PERIOD) + R.MILK_MEASURES
 
 
@@ -131,6 +136,18 @@ def outlier_rows(spark, base_dir, column: str = "qty_prod_milk"):
               .select(col(KEY), col(PERIOD), col(column)))
 
 
+def odd_answer_combinations(spark, base_dir, columns=MILK_AND_HERD):
+    """Every household's distance from the usual combination of milk and herd answers.
+
+    Rows without all the answers are left out.  Values are clamped to their fences first, so that no
+    single extreme one decides.
+    """
+    df = survey(spark, base_dir)
+    values = [value_or_null(c, df.schema[c].dataType) for c in columns]
+    complete = df.where(reduce(and_, [v.isNotNull() for v in values]))
+    return O.mahalanobis(C.winsorize(complete, columns, P.fitted_fences(df, columns)), columns).select(col(KEY), col(PERIOD), "oddness")
+
+
 def remove_outliers_sequential(spark, base_dir):
     """Per measure in table order (year last), drop rows outside fences refitted on the survivors.
 
@@ -288,6 +305,14 @@ def yearly_milk_trend_winsorized(spark, base_dir):
     return R.yearly_trend(training(spark, base_dir, MILK_BY_PLACE))
 
 
+def ai_service_effect(spark, base_dir):
+    """Per district, how much more milk households with insemination services produce than comparable ones without."""
+    herd = ["milching_jersey_cross", "milching_jersey_pure", "milching_doethra"]
+    answer, measure = "ai_services_used", "qty_prod_milk"
+    clean = C.winsorize(cleaned(spark, base_dir, [answer, measure, DISTRICT, PERIOD, AREA, *herd]), [measure])
+    return R.matched_difference(clean, answer, measure, DISTRICT, [PERIOD, AREA, *herd])
+
+
 def district_year_panel(spark, base_dir):
     return R.district_year_panel(cleaned(spark, base_dir, MILK_BY_PLACE))
 

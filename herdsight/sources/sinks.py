@@ -12,9 +12,12 @@ import os
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from herdsight.functions.columns import col
+
 
 def write_csv(df: DataFrame, uri: str, single_file: bool = False) -> str:
     """Overwrite uri with headered CSV parts (one part when single_file)."""
@@ -31,12 +34,35 @@ def read_csv(spark: SparkSession, uri: str, schema: T.StructType | None = None)
     Quotes are doubled inside quoted fields, which may hold line breaks; white
     space stays, and an empty field is NULL.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-                   .option("lineSep", "\n").option("maxCharsPerColumn", -1))
     if schema is None:
-        return reader.option("inferSchema", True).csv(uri)
-    header = reader.csv(uri).columns
-    return reader.schema(T.StructType([schema[c] for c in header])).csv(uri)
+        return _csv_reader(spark).option("inferSchema", True).csv(uri)
+    header = _csv_reader(spark).csv(uri).columns
+    return _csv_reader(spark).schema(T.StructType([schema[c] for c in header])).csv(uri)
+
+
+def read_damaged_csv(spark: SparkSession, uri: str, schema: T.StructType, parsed_uri: str) -> tuple[DataFrame, DataFrame]:
+    """Headered CSV of which some records are broken: (sound records, broken ones).
+
+    A broken record has too few or too many fields for the header, or a value that does not fit its
+    column.  Broken ones come as first_field, problem and record, the whole text.  Both are read from
+    parsed_uri, where the parsed records are stored first: a reader of some columns would check only those.
+    """
+    fields = [schema[c] for c in _csv_reader(spark).csv(uri).columns]
+    record = "_broken_record"
+    while record in schema.names:
+        record = "_" + record
+    whole = T.StructType([*fields, T.StructField(record, T.StringType())])
+    parsed = _csv_reader(spark).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", record).schema(whole).csv(uri)
+    rows = spark.read.schema(whole).parquet(write_table(parsed, parsed_uri))
+    commas = F.regexp_count(F.regexp_replace(F.col(record), '"[^"]*"', ""), F.lit(","))
+    problem = F.when(commas + 1 < len(fields), "too few fields").when(commas + 1 > len(fields), "too many fields").otherwise("bad value")
+    broken = F.col(record).isNotNull()
+    return rows.where(~broken).drop(record), rows.where(broken).select(col(fields[0].name).cast("string").alias("first_field"), problem.alias("problem"), F.col(record).alias("record"))
+
+
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                 .option("lineSep", "\n").option("maxCharsPerColumn", -1))
 
 
 def exists(spark: SparkSession, uri: str) -> bool:
@@ -45,6 +71,19 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
 
 
+def version(spark: SparkSession, uris: list[str]) -> str:
+    """A text that changes when a file under one of the paths is replaced, added or removed."""
+    conf, found = spark._jsparkSession.sessionState().newHadoopConf(), []
+    for uri in uris:
+        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def write_table(df: DataFrame, uri: str, partition_by=None) -> str:
     w = df.write.mode("overwrite")
     if partition_by:
