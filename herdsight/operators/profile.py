@@ -8,7 +8,9 @@ grow with the number of columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +39,14 @@ def null_profile(df: DataFrame) -> DataFrame:
                          for i, f in enumerate(fields)])
 
 
+def watch_missing(df: DataFrame) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """df, and a function that gives its null profile once df has been written: counted on the way, without a scan."""
+    seen, fields = Observation(), df.schema.fields
+    watched = df.observe(seen, *[F.count_if(is_missing(f.name, f.dataType)).alias(f"m{i}") for i, f in enumerate(fields)])
+    return watched, lambda: df.sparkSession.createDataFrame(
+        [(i + 1, f.name, seen.get[f"m{i}"]) for i, f in enumerate(fields)], "position int, column string, n_missing bigint")
+
+
 def empty_columns(df: DataFrame) -> DataFrame:
     """(column, n_missing, n_rows) for the columns missing in every row."""
     fields = df.schema.fields

@@ -10,7 +10,6 @@ as long as the extracts stay the same.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
@@ -31,7 +30,8 @@ from herdsight.operators import resampling as RS
 from herdsight.operators import stages as ST
 from herdsight.operators.lineage import cut_lineage
 from herdsight.plans import survey as S
-from herdsight.schema import AREA, DISTRICT, FORM_CATEGORIES, LABEL, PERIOD, YEARS
+from herdsight.plans.session import once
+from herdsight.schema import AREA, DISTRICT, FORM_CATEGORIES, LABEL, PERIOD
 from herdsight.sources import extracts as X
 from herdsight.sources import sinks
 
@@ -39,8 +39,6 @@ KEY = "interview_key"
 RAW_LABEL = "_raw_label"
 FOREST, BOOSTED = "random_forest", "boosted_trees"
 
-_FITTED: dict[tuple, tuple[str, tuple]] = {}
-
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.read_table(spark, base_dir, "prediction_requests")
@@ -163,22 +161,13 @@ def _regressor(kind: str):
     return RG.random_forest() if kind == FOREST else RG.boosted_trees()
 
 
-def _once(spark: SparkSession, base_dir: str, name: tuple, fit: Callable[[], tuple]) -> tuple:
-    """What fit returns, kept for the session until one of the extracts changes."""
-    key = (spark.sparkContext.applicationId, base_dir, *name)
-    version = sinks.version(spark, [X.extract_path(base_dir, y) for y in YEARS])
-    if key not in _FITTED or _FITTED[key][0] != version:
-        _FITTED[key] = version, fit()
-    return _FITTED[key][1]
-
-
 def fitted(spark: SparkSession, base_dir: str, kind: str) -> tuple[PipelineModel, DataFrame]:
     """(model, scored training rows) of the survey model of this kind."""
     def fit():
         model, train = RG.fit_survey_model(S.survey(spark, base_dir), _regressor(kind), keep_unseen=(kind == FOREST))
         return model, model.stages[-1].transform(train)
 
-    return _once(spark, base_dir, (kind,), fit)
+    return once(spark, base_dir, (kind,), fit)
 
 
 def holdout(spark: SparkSession, base_dir: str, kind: str, test_year: int) -> tuple[PipelineModel, int, DataFrame]:
@@ -194,7 +183,7 @@ def holdout(spark: SparkSession, base_dir: str, kind: str, test_year: int) -> tu
         test = cleaned.transform(raw_labels(survey, test_year)).select(KEY, RAW_LABEL, *[col(c) for c in RG.input_columns(model).values()])
         return model, train.count(), cut_lineage(test)
 
-    return _once(spark, base_dir, (kind, test_year), fit)
+    return once(spark, base_dir, (kind, test_year), fit)
 
 
 def raw_labels(survey: DataFrame, year: int) -> DataFrame:

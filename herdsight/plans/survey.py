@@ -22,6 +22,7 @@ from herdsight.operators import quality as QA
 from herdsight.operators import reports as R
 from herdsight.schema import AREA, DISTRICT, ID_COLUMNS, LABEL, PERIOD
 from herdsight.sources import extracts as X
+from herdsight.sources import sinks
 
 KEY = "interview_key"
 MILK_AND_HERD = ("qty_prod_milk", "qty_consumed_milk", "qty_processed_milk", "qty_sold_milk", "milching_jersey_cross", "milching_jersey_pure")
@@ -149,27 +150,31 @@ def odd_answer_combinations(spark, base_dir, columns=MILK_AND_HERD):
 
 
 def remove_outliers_sequential(spark, base_dir):
-    """Per measure in table order (year last), drop rows outside fences refitted on the survivors.
-
-    Fitted fences are numbers, so the surviving rows are always one filter over
-    the extracts, which grows by a condition per measure; nothing is stored
-    between the steps, and each step reads only the columns fenced so far.
-    """
+    """Per measure in table order (year last), drop rows outside fences refitted on the survivors."""
     df = survey(spark, base_dir)
     measures = [c for c in P.measure_columns(df) if c != PERIOD] + [PERIOD]
-    return within_fences_in_turn(df, measures).select(col(KEY), col(PERIOD), col("qty_prod_milk"), col("qty_sold_milk"))
+
+    def store(rows: DataFrame) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(sinks.write_table(rows, sinks.new_folder(spark, base_dir, "surviving-rows")))
+
+    left = within_fences_in_turn(df.select(col(KEY), *[col(c) for c in measures]), measures, store)
+    return left.select(col(KEY), col(PERIOD), col("qty_prod_milk"), col("qty_sold_milk"))
 
 
-def within_fences_in_turn(df: DataFrame, measures: list[str]) -> DataFrame:
+def within_fences_in_turn(df: DataFrame, measures: list[str], store=lambda rows: rows, store_every: int = 8) -> DataFrame:
     """Rows that lie within every measure's fences, each fitted on the rows left by those before it.
 
-    NULL lies within no fences, nor does NaN, which Spark orders above all numbers.
+    NULL lies within no fences, nor does NaN, which Spark orders above all numbers.  Fitted fences are
+    numbers, so the rows left are one filter.  After store_every measures they are stored, which keeps
+    the filter short and spares later steps the rows that are gone.
     """
     within = F.lit(True)
-    for c in measures:
+    for i, c in enumerate(measures, 1):
         fence = P.fitted_fences(df.where(within).select(col(c)), [c]).get(c)
         if fence:
             within &= col(c).cast("double").between(fence["lower"], fence["upper"])
+        if i % store_every == 0:
+            df, within = store(df.where(within)), F.lit(True)
     return df.where(within)
 
 

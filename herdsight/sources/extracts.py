@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdsight.functions.columns import col, is_numeric, sql_type_name
-from herdsight.schema import PERIOD, YEARS
+from herdsight.schema import PERIOD
 
 # Numeric types from narrowest to widest, for picking the merged type.
 _NUMERIC_WIDTH = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(),
@@ -32,9 +32,16 @@ def extract_path(base_dir: str, year: int) -> str:
     return os.path.join(base_dir, f"survey_{year}.parquet")
 
 
-def read_extracts(spark: SparkSession, base_dir: str, years=YEARS) -> dict[int, DataFrame]:
-    """One DataFrame per survey round, read from survey_<year>.parquet under base_dir."""
-    return {y: spark.read.parquet(extract_path(base_dir, y)) for y in years}
+def survey_years(spark: SparkSession, base_dir: str) -> list[int]:
+    """The rounds that have an extract survey_<year>.parquet under base_dir."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(base_dir, "survey_[0-9][0-9][0-9][0-9].parquet"))
+    found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+    return sorted(int(f.getPath().getName()[len("survey_"):][:4]) for f in found)
+
+
+def read_extracts(spark: SparkSession, base_dir: str, years=None) -> dict[int, DataFrame]:
+    """One DataFrame per survey round: of the given years, or of all rounds found under base_dir."""
+    return {y: spark.read.parquet(extract_path(base_dir, y)) for y in years or survey_years(spark, base_dir)}
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -89,12 +96,12 @@ def merge_extracts(extracts: dict[int, DataFrame], years=None) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def merge_yearly_extracts(spark: SparkSession, base_dir: str, years=YEARS) -> DataFrame:
+def merge_yearly_extracts(spark: SparkSession, base_dir: str, years=None) -> DataFrame:
     """The merged survey table of the rounds stored under base_dir."""
     return merge_extracts(read_extracts(spark, base_dir, years))
 
 
-def schema_drift_report(spark: SparkSession, base_dir: str, years=YEARS) -> DataFrame:
+def schema_drift_report(spark: SparkSession, base_dir: str, years=None) -> DataFrame:
     """Every column seen in any round: its years, its type per year, whether it survives.
 
     Built from the extracts' schemas alone; no data is scanned.
