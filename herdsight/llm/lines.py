@@ -1,7 +1,7 @@
 """Line deduplication: repeated and nearly repeated lines stay where they first occur.
 
-Lines are compared by their words, which lie between spaces.  Equal lines are duplicates; so are lines of NEAR_WORDS words or
-more that one edit (a word inserted, removed or replaced) turns into each other.  They are found by
+Lines are compared by their words, which lie between spaces.  Equal lines are duplicates; so are long
+lines that one edit (a word inserted, removed or replaced) turns into each other.  They are found by
 their neighbourhoods: every line emits a hashed key for each way to leave one word out or to make
 room for one, equal keys are joined, and the edit distance of what meets is verified.
 
@@ -20,41 +20,45 @@ from pyspark.sql import functions as F
 
 from herdsight.llm.shared import materialize
 
-NEAR_WORDS = 5  # in shorter lines one word is most of what they say: 'Chapter 1', 'Chapter 2'
 LINE = ["a", "b"]  # two hashes of a line's text
 PLACE = ["id", "mark", "no"]  # document, hash of its text, position
 
 
-def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1, near_words: int = 5) -> DataFrame:
     """One row per document: row (all its columns as a struct), text without repeated lines, n_lines, n_removed.
 
     The earliest line is that of the smallest id (null first), then the smallest text hash, then
     position.  A line goes if it equals an earlier one or is one edit away from it, even if that one
     went itself.  Blank lines always stay.  Null texts stay null, with no lines.
     Rows equal in id and text are one document read twice, and are treated alike.
+
+    With edits = 0 only equal lines count as repeats.  With edits = 1, so do lines that differ in one
+    word, if both have near_words words or more; in shorter lines one word is most of what they say
+    ('Chapter 1', 'Chapter 2').
     """
+    if edits not in (0, 1):
+        raise ValueError(f"edits must be 0 or 1, not {edits}")
     lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"),
                         F.posexplode(F.split(text_col, "\n", -1)).alias("no", "line")).select("id", "mark", "no", F.trim("line").alias("text"))
     size = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit(""))) + 1
     keyed = lines.withColumn("size", size).where(F.col("text").rlike(r"(?U)\S")).select("*", F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
-    is_long = F.col("size") >= NEAR_WORDS
+    is_long = (F.col("size") >= near_words) & F.lit(edits > 0)
     places = materialize(keyed.select(*LINE, *PLACE, F.when(is_long, _ends(F.col("text"), F.col("size"))).alias("ends")), "lines")
 
     ends = places.select(*LINE, F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least != most").hint("shuffle_hash")
     suspects = ends.join(shared, "end", "left_semi").select(*LINE, F.lit(True).alias("suspect")).distinct()
-    repeated = places.groupBy(*LINE).agg(F.count("*").alias("copies")).where("copies > 1")
-    doubtful = repeated.join(suspects, LINE, "full").hint("shuffle_hash")  # one row per line, however often it occurs
-    firsts = materialize(places.drop("ends").join(doubtful, LINE).groupBy(*LINE).agg(
-        F.min(F.struct(*PLACE)).alias("first"), F.first("copies").alias("copies"), F.first("suspect").alias("suspect")), "first-lines")
+    lines_seen = places.groupBy(*LINE).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"))  # one row per line, however often it occurs
+    firsts = materialize(lines_seen.join(suspects.hint("shuffle_hash"), LINE, "left").where("copies > 1 or suspect"), "first-lines")
     wanted = firsts.where("suspect").select(*LINE, "first.*")
     texts = materialize(keyed.where(is_long).join(wanted.hint("shuffle_hash"), _same(keyed, wanted), "left_semi").dropDuplicates(LINE).select(
         F.struct(*LINE).alias("line"), F.struct(*PLACE).alias("place"), F.split("text", " ", -1).alias("words")), "suspect-lines")
     near = _near_earlier(texts).select("line.*", F.lit(True).alias("near"))
 
     found = firsts.join(near, LINE, "left").where("copies > 1 or near").select(*LINE, "first", F.coalesce("near", F.lit(False)).alias("near"))
+    found = materialize(found, "repeated-lines")  # as a table it lets Spark split the places of a very common line
     gone = places.drop("ends").join(found.hint("shuffle_hash"), LINE).where(F.col("near") | (F.struct(*PLACE) != F.col("first"))).groupBy("id", "mark").agg(F.collect_set("no").alias("gone"))
-    gone = materialize(gone, "repeated-lines")
+    gone = materialize(gone, "places-of-repeats")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_mark"), F.col(text_col).alias("own_text"))
     out = rows.join(gone.hint("shuffle_hash"), F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_mark") == F.col("mark")), "left")
 

@@ -27,7 +27,6 @@ from herdsight.llm.shared import materialize
 from herdsight.llm.token_files import binary_column
 
 TURN = 512
-MAX_QUEUES = 4096
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
@@ -42,21 +41,24 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
 
     shares gives sources a relative share of each sequence; by default, and for sources it does not
     name, the share is the source's number of tokens, so that all end together.  A source that runs
-    out leaves its share to the others.  Null is a source like any other.  Sources are told apart by
-    hash, as at most MAX_QUEUES queues.  Repeated rows are packed as often as they occur.
+    out leaves its share to the others.  Null is a source like any other.  One number per source reaches
+    the driver and every task.  Repeated rows are packed as often as they occur.
     """
-    queue = F.pmod(F.xxhash64(source_col), F.lit(MAX_QUEUES)).cast("int")
-    spool = materialize(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), queue.alias("queue")).mapInArrow(
-        lambda batches: _encode(batches, tokenizer_path, end_id),
-        f"id {docs.schema[id_col].dataType.simpleString()}, queue int, part int, before long, n long, tokens binary"), "tokens")
+    by_name = Window.orderBy(F.col("source").asc_nulls_last())
+    queues = materialize(docs.select(F.col(source_col).alias("source")).distinct().select("source", (F.row_number().over(by_name) - 1).alias("queue")), "sources")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("of")) \
+        .join(queues, F.col("of").eqNullSafe(F.col("source"))).select("id", "text", "queue")
+    count = queues.count()
+    spool = materialize(texts.mapInArrow(lambda batches: _encode(batches, tokenizer_path, end_id, count),
+                                         f"id {docs.schema[id_col].dataType.simpleString()}, queue int, part int, before long, n long, tokens binary"), "tokens")
     by_part = spool.groupBy("queue", "part").agg(F.sum("n").alias("n"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = materialize(by_part.select("queue", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")), "bases")
-    totals = {r.queue: r.n for r in by_part.groupBy("queue").agg(F.sum("n").alias("n")).collect()}  # at most MAX_QUEUES
+    totals = {r.queue: r.n for r in by_part.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
     weights = {q: float(n) for q, n in totals.items()}
     if shares:
-        named = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in shares.items()], "source string, w double")
-        weights |= {r.q: r.w for r in named.groupBy(F.pmod(F.xxhash64("source"), F.lit(MAX_QUEUES)).cast("int").alias("q")).agg(F.sum("w").alias("w")).collect() if r.q in totals}
+        named = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in shares.items()], "name string, w double")
+        weights |= {r.queue: r.w for r in named.join(queues, F.col("name").eqNullSafe(F.col("source"))).select("queue", "w").collect()}
     clock = TurnClock(totals, weights, min(TURN, length))
     placed = spool.join(bases, ["queue", "part"]).select("id", "queue", (F.col("base") + F.col("before")).alias("at"), "n", "tokens")
     return placed.mapInArrow(lambda batches: _place(batches, clock, length),
@@ -93,10 +95,10 @@ def _due(turn: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return (turn + 0.5) / weight
 
 
-def _encode(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int, queues: int) -> Iterator[pa.RecordBatch]:
     """Token ids of each text, with the tokens of its queue before it in this partition."""
     encoder, part = column_encoder(tokenizer_path), TaskContext.get().partitionId()
-    totals = np.zeros(MAX_QUEUES, np.int64)
+    totals = np.zeros(queues, np.int64)
     for batch in batches:
         ids, counts = encoder.encode(batch.column(1), end_id)
         queue = batch.column(2).to_numpy()

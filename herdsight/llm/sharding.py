@@ -34,7 +34,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, rounds: int = 6, id_col:
         F.monotonically_increasing_id().alias("node"), F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("mark")), "documents")
     same = ["mark", "text_crc32", "size"]
-    leaders = nodes.groupBy(*same).agg(F.min("node").alias("leader"), F.count("*").alias("copies")).where("copies > 1")
+    leaders = materialize(nodes.groupBy(*same).agg(F.min("node").alias("leader"), F.count("*").alias("copies")).where("copies > 1"), "leaders")
     links = materialize(nodes.join(leaders, same).where("node != leader")
                         .select("node", "leader", F.floor(F.log2("copies")).cast("int").alias("crowd")), "links")
     placed = propagate(nodes.select("node", "size"), links, shards, rounds)

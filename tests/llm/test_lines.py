@@ -2,7 +2,9 @@
 
 import random
 
-from herdsight.llm.lines import NEAR_WORDS, deduplicate_lines
+import pytest
+
+from herdsight.llm.lines import deduplicate_lines
 from tests.llm.conftest import WORDS, sentence
 
 
@@ -15,14 +17,14 @@ def edits(a, b):
     return row[-1]
 
 
-def plain(docs):
+def plain(docs, near_words=5):
     """docs: (id, text), ids unique."""
     seen, out = [], {}
     for i, text in sorted(docs):
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            near = any(w == words or min(len(w), len(words)) >= NEAR_WORDS and edits(w, words) <= 1 for w in seen)
+            near = any(w == words or min(len(w), len(words)) >= near_words and edits(w, words) <= 1 for w in seen)
             if not words or not near:
                 kept.append(line)
             if words:
@@ -36,15 +38,16 @@ def changed(line, pick):
     return " ".join(pick.choice([words[:at] + words[at + 1:], words[:at] + ["new"] + words[at:], words[:at] + [pick.choice(WORDS)] + words[at + 1:]]))
 
 
-def test_lines_match_all_pairs(spark):
+@pytest.mark.parametrize("options, near_words", [({}, 5), ({"near_words": 11}, 11), ({"edits": 0}, 1000)])
+def test_lines_match_all_pairs(spark, options, near_words):
     pick, docs = random.Random(3), []
     lines = [sentence(i, pick.choice([1, 4, 5, 9, 10, 11, 12, 15, 30])) for i in range(40)] + ["one two " * 6, "one two " * 7 + "one", ""]
     for i in range(60):
         some = [pick.choice(lines) for _ in range(4)]
         docs.append((i, "\n".join(changed(x, pick) if x.split() and pick.random() < 0.6 else x for x in some)))
-    got = deduplicate_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(5)).collect()
-    assert {r.row.doc_id: r.text for r in got} == plain(docs)
-    assert sum(r.n_removed for r in got) > 50 and all(len(r.text.split("\n")) == max(1, r.n_lines - r.n_removed) for r in got)
+    got = deduplicate_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(5), **options).collect()
+    assert {r.row.doc_id: r.text for r in got} == plain(docs, near_words)
+    assert sum(r.n_removed for r in got) > 20 and all(len(r.text.split("\n")) == max(1, r.n_lines - r.n_removed) for r in got)
 
 
 def test_short_lines_go_too(spark):

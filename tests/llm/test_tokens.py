@@ -98,3 +98,13 @@ def test_turns_follow_one_another_without_gaps():
     order = np.argsort(starts)
     sizes = np.array([min(512, totals[q] - k * 512) for q, k in turns])[order]
     assert starts[order].tolist() == (np.cumsum(sizes) - sizes).tolist()
+
+
+def test_thousands_of_sources_keep_their_shares(spark):
+    sources, length = 5000, 8
+    docs = spark.range(sources).selectExpr("id as doc_id", "repeat('fox ', 23) as text", "concat('s', id) as source")
+    pieces = pack_documents(docs, FILES[1], 2, length).collect()
+    assert sum(p.length for p in pieces) == sources * 24
+    for third in range(3):  # each source's turns of 8 tokens come evenly spread
+        some = [p for p in pieces if p.sequence_id // sources == third]
+        assert len({p.doc_id for p in some}) == sources and all(p.start == third * length for p in some)
