@@ -32,11 +32,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Ids may be null or repeat, so documents are told apart by a key that is written with them.
     """
-    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-    groups = simhash.near_duplicate_groups(keyed, shingle_words=3, max_bits=3, id_col="row_key")
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(rank).alias("first"))
-    return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").drop("row_key")
+    keyed = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-documents")
+    groups = simhash.near_duplicate_groups(keyed.select("key", "row.text"), shingle_words=3, max_bits=3, id_col="key")
+    rank = F.struct(F.col("row.doc_id").isNull().alias("no_id"), "row.doc_id", "key")
+    kept = groups.join(keyed.select("key", rank.alias("rank")), "key").groupBy("component_id").agg(F.min("rank").alias("first"))
+    return keyed.join(kept.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
