@@ -3,9 +3,10 @@
 Vectors get one more component that makes them all equally long; among such vectors the largest
 inner product belongs to the nearest one, so distances can bound it.  The index keys every vector
 by its nearest pivot and its distance from that pivot, and stores them in that order, in shards of
-annuli: runs of vectors at about the same distance.  A query visits a shard's annuli in the order of
-their least possible distance, which follows from the triangle inequality, and stops when none left
-can reach its k-th best score.
+annuli: runs of vectors at about the same distance.  By the triangle inequality, a block of queries needs
+only the shards within reach of it around some pivot; small tables of ranges tell which.  A query visits
+a shard's annuli in the order of their least possible distance, and stops when none left can reach its
+k-th best score.
 
 Pivots come from a bounded sample of the vectors; every vector is indexed.
 """
@@ -26,6 +27,7 @@ PIVOTS = 64
 ANNULUS = 256
 SHARD = 8192
 QUERIES = 512
+ROWS = "pivots array<int>, distances array<double>, ids array<long>, vectors array<double>"
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20,
@@ -51,13 +53,17 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20,
 
     keyed = table.mapInArrow(lambda b: _key(b, space), "pivot int, distance double, id long, vector array<double>")
     shards = materialize(keyed.repartitionByRange("pivot", "distance", "id").sortWithinPartitions("pivot", "distance", "id")
-                         .mapInArrow(lambda b: _shards(b, SHARD), "pivots array<int>, distances array<double>, ids array<long>, vectors array<double>"), "index")
+                         .mapInArrow(lambda b: _shards(b, SHARD), ROWS).withColumn("shard", F.monotonically_increasing_id()), "index")
     blocks = materialize(asked.mapInArrow(lambda b: _key(b, space), "pivot int, distance double, id long, vector array<double>")
                          .repartitionByRange("pivot", "id").sortWithinPartitions("pivot", "id")
-                         .mapInArrow(lambda b: _shards(b, QUERIES), "pivots array<int>, distances array<double>, ids array<long>, vectors array<double>"), "queries")
-    pairs = blocks.select(F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors")).crossJoin(shards)
-    best = pairs.repartition(max(1, pairs.sparkSession.sparkContext.defaultParallelism * 4)).mapInArrow(
-        lambda b: _search(b, space, k), "query_id long, id long, score long")
+                         .mapInArrow(lambda b: _shards(b, QUERIES), ROWS).select(
+                             F.monotonically_increasing_id().alias("block"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors")), "queries")
+    reach = blocks.mapInArrow(lambda b: _reach(b, space, k), "block long, pivot int, least double, most double")
+    ranges = shards.select("shard", F.explode(F.arrays_zip("pivots", "distances")).alias("x")).groupBy("shard", F.col("x.pivots").alias("pivot")) \
+        .agg(F.min("x.distances").alias("nearest"), F.max("x.distances").alias("farthest"))
+    pairs = materialize(ranges.join(reach, "pivot").where("nearest <= most and farthest >= least").select("shard", "block").distinct(), "pairs")
+    best = shards.join(blocks.join(pairs, "block").hint("shuffle_hash"), "shard").select(  # a shard moves once, however many blocks need it
+        "q_ids", "q_vectors", "pivots", "distances", "ids", "vectors").mapInArrow(lambda b: _search(b, space, k), "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
@@ -78,6 +84,15 @@ class PivotSpace:
         squares = (vectors ** 2).sum(1)[:, None] + (self.pivots ** 2).sum(1) - 2 * vectors @ self.pivots.T
         return np.sqrt(np.maximum(squares, 0))
 
+    def to_pivots(self, queries: np.ndarray) -> np.ndarray:
+        return self.distances(np.column_stack([queries, np.zeros(len(queries))]))
+
+    def floors(self, ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """The k-th best score of each query within the sample, which its k-th best of all cannot fall below."""
+        known = queries @ self.sample.T
+        known[ids[:, None] == self.ids] = -np.inf
+        return np.sort(known, 1)[:, -k] if known.shape[1] >= k else np.full(len(queries), -np.inf)
+
 
 def _matrix(column: pa.ListArray, rows: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
@@ -103,6 +118,20 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                                              ["pivots", "distances", "ids", "vectors"])
 
 
+def _reach(batches: Iterator[pa.RecordBatch], space: PivotSpace, k: int) -> Iterator[pa.RecordBatch]:
+    """For each block of queries and each pivot, between which distances from it a better vector can lie."""
+    for batch in batches:
+        for block, ids, flat in zip(batch.column(0), batch.column(1), batch.column(2)):
+            ids = ids.values.to_numpy(zero_copy_only=False)
+            queries = flat.values.to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+            square = (queries ** 2).sum(1) + space.longest
+            away = np.sqrt(np.maximum(square * (1 + 1e-6) + 1e-6 - 2 * space.floors(ids, queries, k), 0))[:, None]
+            to_pivot = space.to_pivots(queries)
+            least, most = (to_pivot - away).min(0), (to_pivot + away).max(0)
+            yield pa.RecordBatch.from_arrays([pa.array([block.as_py()] * len(least)), pa.array(np.arange(len(least), dtype=np.int32)), pa.array(least), pa.array(most)],
+                                             ["block", "pivot", "least", "most"])
+
+
 def _search(batches: Iterator[pa.RecordBatch], space: PivotSpace, k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
@@ -116,14 +145,12 @@ def _visit(q_ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, distances
     """The k best of one shard for each of the queries, less what cannot be among a query's k best."""
     starts = np.unique(np.concatenate([np.flatnonzero(np.diff(pivots, prepend=-1)), np.arange(0, len(ids), ANNULUS)]))
     ends = np.append(starts[1:], len(ids))
-    to_pivot = space.distances(np.column_stack([queries, np.zeros(len(queries))]))[:, pivots[starts]]
+    to_pivot = space.to_pivots(queries)[:, pivots[starts]]
     least = np.maximum(np.maximum(distances[starts] - to_pivot, to_pivot - distances[ends - 1]), 0)
     norms = (queries ** 2).sum(1)
     bound = (norms[:, None] + space.longest - least ** 2) / 2  # no score in the annulus is higher
     bound += 1e-6 * (1 + norms[:, None] + space.longest)
-    known = queries @ space.sample.T
-    known[q_ids[:, None] == space.ids] = -np.inf
-    floor = np.sort(known, 1)[:, -k] if known.shape[1] >= k else np.full(len(queries), -np.inf)
+    floor = space.floors(q_ids, queries, k)
 
     best_id = np.full((len(queries), k), np.iinfo(np.int64).max)
     best = np.full((len(queries), k), -np.inf)

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from herdsight.llm import topk
 from herdsight.llm.topk import top_inner_products
 
 
@@ -33,3 +34,22 @@ def test_a_longer_vector_excludes_only_itself(spark):
     rows = [(i, [float(i)] * 8) for i in range(30)]
     df = spark.createDataFrame([*rows, (40, [1.0] * 9)], "vec_id long, vector array<double>")
     assert sorted(map(tuple, top_inner_products(df, df.where("vec_id % 20 = 0"), 5).collect())) == plain(rows, 5)
+
+
+def test_far_shards_are_not_searched(spark, monkeypatch):
+    """Clusters far apart: each query needs the vectors of its own cluster alone, and still finds the best."""
+    monkeypatch.setattr(topk, "SHARD", 50)
+    searched, search = [], topk.materialize
+    monkeypatch.setattr(topk, "materialize", lambda df, name: searched.append((name, found := search(df, name))) or found)
+    random = np.random.default_rng(5)
+    centres = np.eye(8) * 1000
+    rows = [(i, (centres[i % 8] + random.integers(-9, 10, 8)).tolist()) for i in range(800)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = topk.top_inner_products(table, table.where("vec_id < 8"), k=5)
+    matrix = np.array([v for _, v in rows])
+    for r in got.where("rank = 1").collect():
+        scores = matrix @ matrix[r.query_id]
+        scores[r.query_id] = -np.inf
+        assert r.score == scores.max()
+    counts = {name: df.count() for name, df in searched}
+    assert counts["pairs"] < counts["queries"] * counts["index"]
