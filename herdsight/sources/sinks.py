@@ -92,6 +92,32 @@ def write_table(df: DataFrame, uri: str, partition_by=None) -> str:
     return uri
 
 
+def write_bucketed(df: DataFrame, uri: str, keys, order, n_buckets: int) -> str:
+    """Write df to one Parquet file per bucket of keys, each sorted; `read_bucketed` reads them back."""
+    name = f"bucketed_{uuid.uuid4().hex}"
+    (df.repartition(n_buckets, *keys).write.format("parquet").mode("overwrite").option("path", uri)
+       .bucketBy(n_buckets, *keys).sortBy(*order).saveAsTable(name))
+    df.sparkSession.sql(f"DROP TABLE {name}")  # the files stay: the table only points to them
+    return uri
+
+
+def read_bucketed(spark: SparkSession, uri: str, keys, order, n_buckets: int) -> DataFrame:
+    """Rows of `write_bucketed`, with the same keys, order and number of buckets.
+
+    Spark knows how they lie, so windows, joins and groups by these keys read them without a shuffle.
+    """
+    def names(columns):
+        return ", ".join(f"`{c}`" for c in columns)
+
+    name = f"bucketed_{uuid.uuid4().hex}"
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(uri).schema)
+    spark.sql(f"CREATE TABLE {name} ({fields}) USING parquet CLUSTERED BY ({names(keys)}) SORTED BY ({names(order)}) "
+              f"INTO {n_buckets} BUCKETS LOCATION '{uri}'")
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return rows
+
+
 def save_model(model: PipelineModel, uri: str) -> str:
     model.write().overwrite().save(uri)
     return uri
