@@ -6,25 +6,29 @@ hash.  Two texts that share a run of words as long as a window thereby share a f
 documents are joined, and each hit is extended to the runs of SPAN words around it that an item
 holds.  Items shorter than SPAN words count as one run of their own length.
 
-The benchmark travels to the documents, in blocks of bounded size: documents are read once per
-block and never shuffled.
+Fingerprints of the benchmark first pass through a bit table of fixed size.  Documents keep only
+the runs around fingerprints that the table holds, so few runs remain to be joined, and only
+documents that have some are shuffled.  The join compares whole runs: a full table costs time,
+never results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from herdsight.llm.shared import materialize
 
 SPAN = 10
 GRAM = 5
-BLOCK_WORDS = 2_000_000
+FILTER_BITS = 27  # the bit table has 2 ** FILTER_BITS places: 16 MB
+NEAR = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("span", T.IntegerType()), T.StructField("run", T.LongType())]))
 
 _NOT_WORD = bytes(range(0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B, 0x61)) + bytes(range(0x7B, 0x80))
 _FOLD = bytes.maketrans(_NOT_WORD + bytes(range(0x41, 0x5B)), b" " * len(_NOT_WORD) + bytes(range(0x61, 0x7B)))
@@ -40,14 +44,25 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     items without an id or without words match nothing; repeated items are reported once.
     """
     item = benchmark.schema[item_col].dataType.simpleString()
-    out = docs.select(F.struct("*").alias("row"), F.lit(0).cast("long").alias("n_words"),
-                      F.array().cast("array<struct<start:long,end:long>>").alias("spans"), F.array().cast(f"array<{item}>").alias("items"))
-    rows = benchmark.where(F.col(item_col).isNotNull()).select(item_col, F.col(item_text_col).cast("binary"))
-    for i, block in enumerate(_blocks(rows.toLocalIterator())):
-        out = materialize(out, "benchmark-hits") if i else out
-        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(block))
-        out = out.mapInArrow(lambda batches, index=index: _mark(batches, index.value, text_col), out.schema)
-    return out
+    items = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(item_text_col).cast("binary").alias("text"))
+    index = materialize(items.mapInArrow(_index, f"item {item}, span int, prints array<long>, runs array<long>"), "benchmark-runs")
+    lengths = sorted(r["span"] for r in index.select("span").distinct().collect())
+    table = docs.sparkSession.sparkContext.broadcast(_bit_table(index.select(F.explode("prints").alias("print")), FILTER_BITS))
+
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id"))
+    marked = T.StructType([*rows.schema, T.StructField("n_words", T.LongType()), T.StructField("near", NEAR)])
+    texts = materialize(rows.mapInArrow(lambda batches: _mark(batches, lengths, table.value, text_col), marked), "benchmark-candidates")
+
+    runs = index.select("item", "span", F.explode("runs").alias("run"))
+    shared = texts.select("id", F.inline("near")).join(runs, ["span", "run"])
+    places = F.collect_set(F.struct("start", (F.col("start") + F.col("span")).alias("end")))
+    found = shared.groupBy("id").agg(places.alias("spans"), F.array_sort(F.collect_set("item")).alias("items"))
+    hits = materialize(found.mapInArrow(_merge, found.schema), "benchmark-hits")
+
+    none = {c: F.array().cast(found.schema[c].dataType) for c in ("spans", "items")}
+    suspects = texts.where(F.size("near") > 0).join(hits, "id", "left")
+    return (suspects.select("row", "n_words", *[F.coalesce(c, empty).alias(c) for c, empty in none.items()])
+            .union(texts.where(F.size("near") == 0).select("row", "n_words", *[empty.alias(c) for c, empty in none.items()])))
 
 
 def words(text: bytes | None) -> np.ndarray:
@@ -78,68 +93,67 @@ def winnow(hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     return at, found[at]
 
 
-class BenchmarkIndex:
-    """Fingerprints and runs of one block of items, for each length of run that occurs."""
-
-    def __init__(self, items: list[tuple[object, np.ndarray]]) -> None:
-        self.ids = [i for i, _ in items]
-        runs: dict[int, list[tuple[int, np.ndarray]]] = {}
-        for at, (_, hashes) in enumerate(items):
-            runs.setdefault(min(SPAN, len(hashes)), []).append((at, hashes))
-        self.by_span = {}
-        for span, group in runs.items():
-            prints = np.unique(np.concatenate([winnow(h, span)[1] for _, h in group]))
-            held = [grams(h, span) for _, h in group]
-            run, item = np.concatenate(held), np.repeat([at for at, _ in group], [len(h) for h in held])
-            order = np.argsort(run, kind="stable")
-            self.by_span[span] = prints, run[order], item[order]
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, set[int]]:
-        """Which of a document's words lie in runs shared with an item, and these items."""
-        hit, items = np.zeros(len(hashes), bool), set()
-        for span, (prints, runs, item) in self.by_span.items():
-            at, kept = winnow(hashes, span)
-            at = at[prints[np.minimum(np.searchsorted(prints, kept), len(prints) - 1)] == kept]
-            if not len(at):
-                continue
-            reach = np.arange(span - min(GRAM, span) + 1)
-            starts = np.unique((at[:, None] - reach).ravel())  # the runs that hold a shared fingerprint
-            starts = starts[(starts >= 0) & (starts + span <= len(hashes))]
-            around = grams(hashes, span)[starts]
-            low, high = np.searchsorted(runs, around), np.searchsorted(runs, around, "right")
-            for start in starts[high > low]:
-                hit[start:start + span] = True
-            for a, b in set(zip(low[high > low].tolist(), high[high > low].tolist())):
-                items.update(item[a:b].tolist())
-        return hit, items
-
-
-def _blocks(rows: Iterable) -> Iterator[list[tuple[object, np.ndarray]]]:
-    """The benchmark's items with words, at least one block of them."""
-    block, size = [], 0
-    for item, text in rows:
-        if len(hashes := words(text)):
-            block.append((item, hashes))
-            size += len(hashes)
-        if size >= BLOCK_WORDS:
-            yield block
-            block, size = [], 0
-    yield block
-
-
-def _mark(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex, text_col: str) -> Iterator[pa.RecordBatch]:
+def runs_near(hashes: np.ndarray, span: int, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of a text's runs of span words that hold a fingerprint found in the bit table."""
+    at, kept = winnow(hashes, span)
+    place = kept & np.uint64(len(table) * 64 - 1)
+    at = at[(table[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1]
+    if not len(at):
+        return at, kept[:0]
+    starts = np.unique((at[:, None] - np.arange(span - min(GRAM, span) + 1)).ravel())
+    starts = starts[(starts >= 0) & (starts + span <= len(hashes))]
+    return starts, grams(hashes, span)[starts]
+
+
+def _bit_table(prints: DataFrame, bits: int) -> np.ndarray:
+    """A table of 2 ** bits bits, in words of 64, with those set to which a fingerprint belongs."""
+    place = F.col("print").bitwiseAND(F.lit((1 << bits) - 1))
+    words = prints.select(F.shiftright(place, 6).alias("at"), F.expr("shiftleft(1L, cast(print & 63 as int))").alias("bit"))
+    filled = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(1 << (bits - 6), np.uint64)
+    table[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprints and runs of the items that have words."""
     for batch in batches:
-        texts = batch.column(0).field(text_col).cast(pa.binary())
-        counts, spans, items = [], [], []
-        for text, old_spans, old_items in zip(texts, batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+        hashed = [words(text.as_py()) for text in batch.column(1)]
+        kept = [i for i, h in enumerate(hashed) if len(h)]
+        spans = [min(SPAN, len(hashed[i])) for i in kept]
+        prints = [np.unique(winnow(hashed[i], span)[1]).view(np.int64) for i, span in zip(kept, spans)]
+        runs = [np.unique(grams(hashed[i], span)).view(np.int64) for i, span in zip(kept, spans)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(kept, pa.int64())), pa.array(spans, pa.int32()), pa.array(prints, pa.list_(pa.int64())), pa.array(runs, pa.list_(pa.int64()))],
+            names=["item", "span", "prints", "runs"])
+
+
+def _mark(batches: Iterator[pa.RecordBatch], lengths: list[int], table: np.ndarray, text_col: str) -> Iterator[pa.RecordBatch]:
+    """Add each document's number of words, and its runs that the benchmark may hold."""
+    for batch in batches:
+        counts, ends, starts, spans, runs = [], [0], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
+        for text in batch.column(0).field(text_col).cast(pa.binary()):
             hashes = words(text.as_py())
-            hit, found = index.find(hashes)
-            for old in old_spans:
-                hit[old["start"]:old["end"]] = True
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))).reshape(-1, 2)
             counts.append(len(hashes))
-            spans.append([{"start": a, "end": b} for a, b in edges.tolist()])
-            items.append(sorted({*old_items, *(index.ids[i] for i in found)}))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts, pa.int64()), pa.array(spans, batch.schema.field(2).type), pa.array(items, batch.schema.field(3).type)],
-            names=batch.schema.names)
+            ends.append(ends[-1])
+            for span in lengths:
+                at, run = runs_near(hashes, span, table)
+                starts.append(at)
+                spans.append(np.full(len(at), span, np.int32))
+                runs.append(run)
+                ends[-1] += len(at)
+        near = pa.StructArray.from_arrays([pa.array(np.concatenate(starts)), pa.array(np.concatenate(spans)), pa.array(np.concatenate(runs).view(np.int64))],
+                                          names=NEAR.elementType.names)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), near)],
+                                         names=[*batch.schema.names, "n_words", "near"])
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each document's spans that overlap or touch."""
+    for batch in batches:
+        merged = []
+        for spans in batch.column(1):
+            start, end = (np.sort(spans.values.field(c).to_numpy()) for c in ("start", "end"))
+            gap = np.flatnonzero(start[1:] > end[:-1])  # all spans begun so far have ended
+            merged.append([{"start": a, "end": b} for a, b in zip(start[np.append(0, gap + 1)].tolist(), end[np.append(gap, len(end) - 1)].tolist())])
+        yield batch.set_column(1, batch.schema.field(1), pa.array(merged, batch.schema.field(1).type))

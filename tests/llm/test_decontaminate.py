@@ -34,8 +34,8 @@ def test_hits_match_all_runs(spark, odd_documents, monkeypatch):
     rows = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
     bench = spark.createDataFrame([*items, (None, "no id at all")], "item_id long, text string")
     want = sorted((repr(i), *map(repr, (n, sorted(hit), sorted(found)))) for i, (n, hit, found) in ((i, plain(t, items)) for i, t in docs))
-    for block in (decontaminate.BLOCK_WORDS, 60):  # a large benchmark comes in several blocks
-        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block)
+    for bits in (decontaminate.FILTER_BITS, 6):  # a large benchmark fills the whole bit table
+        monkeypatch.setattr(decontaminate, "FILTER_BITS", bits)
         got = benchmark_hits(rows, bench).collect()
         assert sorted((repr(r.row.doc_id), repr(r.n_words), repr([w for s in r.spans for w in range(s.start, s.end)]), repr(r["items"])) for r in got) == want
 
