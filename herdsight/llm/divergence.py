@@ -109,27 +109,31 @@ def _probability(count: Column, total: Column) -> Column:
 def _distances(levels: DataFrame, sources: DataFrame, kept: DataFrame) -> DataFrame:
     """(lang, source, other, value) for each two sources of a language."""
     shelves = kept.groupBy("lang", "magnitude").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    present = levels.join(shelves, ["lang", "magnitude"]).select(
-        "lang", "magnitude", F.expr("cast(pmod(xxhash64(term), blocks) as int)").alias("block"), "source", "panel", "term", "p")
-    absent = sources.join(shelves, "lang", "left").select(  # the level of terms that a source lacks, for every block
-        "lang", "magnitude", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)).alias("block"), "source", "panel",
+    block = F.expr("cast(pmod(xxhash64(term), blocks) as int)").alias("block")
+    present = levels.join(shelves, ["lang", "magnitude"]).select("lang", "magnitude", block, F.lit(0).alias("in_block"), "source", "panel", "term", "p")
+    dealt = kept.join(shelves, ["lang", "magnitude"]).groupBy("lang", "magnitude", block).agg(F.count("*").cast("int").alias("in_block"))
+    absent = sources.join(dealt, "lang", "left").select(  # the level of terms that a source lacks, for every block
+        "lang", "magnitude", "block", F.coalesce("in_block", F.lit(0)).alias("in_block"), "source", "panel",
         F.lit(None).cast("string").alias("term"), _probability(F.lit(0), F.col("words")).alias("p"))
     panels = sources.groupBy("lang").agg(F.max("panel").alias("last"))
     met = present.unionByName(absent).join(panels, "lang").withColumn("met", F.explode(F.sequence(F.lit(0), "last")))
     values = met.withColumn("first", F.least("panel", "met")).withColumn("second", F.greatest("panel", "met")) \
-        .select("lang", "magnitude", "block", "first", "second", "source", "panel", "term", "p") \
+        .select("lang", "magnitude", "block", "in_block", "first", "second", "source", "panel", "term", "p") \
         .groupBy("lang", "magnitude", "block", "first", "second").applyInArrow(_price_block, "lang string, source string, other string, value long")
     return values.groupBy("lang", "source", "other").agg(F.sum("value").alias("value"))
 
 
 def _price_block(rows: pa.Table) -> pa.Table:
-    """What one block of terms adds to the distance of each two sources of the two panels."""
+    """What one block of terms adds to the distance of each two sources of the two panels.
+
+    Terms of the block that none of these sources holds count too: the sources lack them at different levels.
+    """
     p, term, source = rows["p"].to_numpy(), rows["term"].combine_chunks(), rows["source"].combine_chunks()
     absent = np.asarray(term.is_null())
     names = source.filter(pa.array(absent))
     panel = rows["panel"].to_numpy()[absent]
     found = term.drop_null().dictionary_encode()
-    level = np.tile(p[absent], (len(found.dictionary), 1))
+    level = np.tile(p[absent], (rows["in_block"].to_numpy().max(), 1))
     level[found.indices.to_numpy(), pc.index_in(source.filter(pa.array(~absent)), names).to_numpy()] = p[~absent]
 
     first, second = (np.flatnonzero(panel == rows[c][0].as_py()) for c in ("first", "second"))

@@ -56,7 +56,8 @@ def test_matches_pricing_every_term(spark):
 
 def test_small_blocks_and_panels_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(divergence, "BLOCK", 4)
-    rows = [("en", f"s{i % 11}", sentence(i, 5 + i % 40)) for i in range(200)]
+    own = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda".split()  # words of one source each
+    rows = [("en", f"s{i % 11}", f"{sentence(i, 5 + i % 40)} {own[i % 11]}") for i in range(200)]
     check(spark.createDataFrame(rows, "lang string, source string, text string"), 2, panel_sources=3)
 
 
