@@ -108,7 +108,8 @@ def _probability(count: Column, total: Column) -> Column:
 
 def _distances(levels: DataFrame, sources: DataFrame, kept: DataFrame) -> DataFrame:
     """(lang, source, other, value) for each two sources of a language."""
-    shelves = kept.groupBy("lang", "magnitude").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    shelves = materialize(  # as a table Spark sees how small it is, and leaves the levels where they are
+        kept.groupBy("lang", "magnitude").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "shelves")
     block = F.expr("cast(pmod(xxhash64(term), blocks) as int)").alias("block")
     present = levels.join(shelves, ["lang", "magnitude"]).select("lang", "magnitude", block, F.lit(0).alias("in_block"), "source", "panel", "term", "p")
     dealt = kept.join(shelves, ["lang", "magnitude"]).groupBy("lang", "magnitude", block).agg(F.count("*").cast("int").alias("in_block"))
