@@ -89,6 +89,12 @@ def input_columns(model: PipelineModel) -> dict[str, str]:
     return {c: FE.indexed_name(c) if c in categories else c for c in feature_manifest(model)}
 
 
+def category_labels(model: PipelineModel) -> dict[str, list[str]]:
+    """The answers of each category, in the order of their indexes."""
+    indexer = fitted_stage(model, StringIndexerModel)
+    return dict(zip(indexer.getInputCols(), map(list, indexer.labelsArray)))
+
+
 def split_at_indexes(model: PipelineModel) -> tuple[PipelineModel, PipelineModel]:
     """The stages up to the indexed categories, and those from there to the prediction."""
     at = model.stages.index(fitted_stage(model, OneHotEncoderModel))
@@ -130,9 +136,8 @@ def feature_manifest(model: PipelineModel) -> list[str]:
 
 def slot_owners(model: PipelineModel) -> list[str]:
     """The input column that owns each feature-vector slot."""
-    idx = fitted_stage(model, StringIndexerModel)
     ohe = fitted_stage(model, OneHotEncoderModel)
-    labels = dict(zip(idx.getInputCols(), idx.labelsArray))
+    labels = category_labels(model)
     keep = ohe.getHandleInvalid() == "keep"
     owners = []
     for name in feature_manifest(model):

@@ -27,6 +27,7 @@ from herdsight.operators import profile as P
 from herdsight.operators import regression as RG
 from herdsight.operators import requests as RQ
 from herdsight.operators import resampling as RS
+from herdsight.operators import responses as RP
 from herdsight.operators import stages as ST
 from herdsight.operators.lineage import cut_lineage
 from herdsight.plans import survey as S
@@ -306,6 +307,24 @@ def permutation_importances(spark, base_dir, test_year: int = 2024):
     return RS.scrambled_errors(test, RG.input_columns(model), RG.split_at_indexes(model)[1], RAW_LABEL)
 
 
+def milk_sale_responses(spark, base_dir, n_inputs: int = 5, test_year: int = 2024):
+    """How the boosted model's mean prediction for an unseen round moves with each of the inputs that matter most.
+
+    One row per input and usual value: `answer` for categories, `amount` for numbers.  Answers that the
+    model never saw are one row with neither.
+    """
+    model, _, test = holdout(spark, base_dir, BOOSTED, test_year)
+    leading = [f for f, _ in sorted(RG.feature_importances(model), key=lambda r: (-r[1], r[0]))[:n_inputs]]
+    columns, labels = RG.input_columns(model), RG.category_labels(model)
+    values = RP.usual_values(test, [columns[f] for f in leading if f not in labels], [columns[f] for f in leading if f in labels])
+    means, rows = RP.mean_predictions(test, values, RG.split_at_indexes(model)[1]), []
+    for f in leading:
+        for v in values[columns[f]]:
+            answer = [*labels[f], None][int(v)] if f in labels else None
+            rows.append((f, answer, None if f in labels else v, means[columns[f], v]))
+    return spark.createDataFrame(rows, "feature string, answer string, amount double, mean_prediction double")
+
+
 def tune_boosted_model(spark, base_dir, rounds=(10, 20), trees=((5, 0.1), (3, 0.2), (5, 0.3)), test_years=(2022, 2023, 2024)):
     """The boosted model's error on unseen rounds for each number of rounds, tree depth and step.
 
