@@ -67,6 +67,16 @@ def test_split_of_eleven_samples(spark):
     assert got == ["fit"] * 6 + ["validation"] * 2 + ["test"] * 3
 
 
+def test_splitting_many_samples_broadcasts_the_group_sizes_alone(spark):
+    df = spark.range(400_000).select(F.when(F.col("id") < 300_000, "a").otherwise("b").alias("dzongkhag"))
+    out = SQ.ordered_split(SQ.sample_steps(df))
+    plan = out._jdf.queryExecution()
+    assert {r["split"]: r["count"] for r in out.groupBy("split").count().collect()} == {"fit": 255_996, "validation": 63_999, "test": 79_999}
+    out.write.format("noop").mode("overwrite").save()
+    joins = [line for line in plan.optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and all("rightHint=(strategy=broadcast)" in line for line in joins)
+
+
 def test_metrics_match_definitions(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (3.0, 3.0), (4.0, 2.0)],
                                "qty_sold_milk double, prediction double")
