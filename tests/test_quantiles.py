@@ -66,3 +66,20 @@ def test_approx_quartiles_within_rank_error(spark):
 def test_fences():
     f = Q.iqr_fences({"x": {"n": 5, "q": [2.0, 4.0]}})["x"]
     assert (f["lower"], f["upper"]) == (-1.0, 7.0)
+
+
+def test_long_columns_are_read_three_times(spark, monkeypatch):
+    monkeypatch.setattr(Q, "SKETCHED_ROWS", 2000)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    df = spark.range(50_000).selectExpr("double(hash(id)) / 7 AS x", "double(id % 3) AS y").mapInArrow(count, "x double, y double")
+    values = sorted(r.x for r in df.collect())
+    read.value = 0
+    got = Q.exact_quantiles(df, ["x", "y"], (0.1, 0.5, 0.75))
+    assert got["x"]["q"] == [values[Q.target_rank(p, 50_000) - 1] for p in (0.1, 0.5, 0.75)] and got["y"]["q"] == [0.0, 1.0, 2.0]
+    assert read.value == 150_000
