@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdsight.functions.columns import col
+from herdsight.operators.scoring import ColumnScorer
 
 SUMS = ["n", "squares", "errors", "labels", "label_squares"]
 ROWS_AT_ONCE = 512
@@ -64,7 +65,7 @@ def _resample(batches: Iterator[pa.RecordBatch], resamples: int, seed: int) -> I
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums), dtype=np.int32)), *map(pa.array, sums.T)], ["resample", *SUMS])
 
 
-def scrambled_errors(rows: DataFrame, inputs: dict[str, str], model: PipelineModel, label: str, seed: int = 42) -> DataFrame:
+def scrambled_errors(rows: DataFrame, inputs: dict[str, str], model: PipelineModel | ColumnScorer, label: str, seed: int = 42) -> DataFrame:
     """(feature, mae, shuffled_mae, increase): the error once an input's values are shuffled among all rows.
 
     inputs names the column that holds each input; model takes these columns to a prediction.  Rows are
@@ -78,9 +79,14 @@ def scrambled_errors(rows: DataFrame, inputs: dict[str, str], model: PipelineMod
     own = F.struct(*[col(c) for c in names])
     first = F.first(own).over(cycle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     paired = dealt.withColumn("_next", F.coalesce(F.lead(own).over(cycle), first))
+    found = model.swapped_errors(paired, "_label", "_next") if isinstance(model, ColumnScorer) else _errors_by_turn(paired, names, model)
+    result = [(f, found[None], found[c], found[c] - found[None]) for f, c in inputs.items()] if found else []
+    return rows.sparkSession.createDataFrame(result, "feature string, mae double, shuffled_mae double, increase double")
+
+
+def _errors_by_turn(paired: DataFrame, names: list[str], model: PipelineModel) -> dict[str | None, float]:
+    """What `ColumnScorer.swapped_errors` gives, for any model: each row is predicted once per input."""
     turns = paired.withColumn("_turn", F.explode(F.sequence(F.lit(-1), F.lit(len(names) - 1))))
     mixed = turns.select("_turn", "_label", *[F.when(F.col("_turn") == i, F.col("_next")[c]).otherwise(col(c)).alias(c) for i, c in enumerate(names)])
     error = F.avg(F.abs(F.col("prediction") - F.col("_label")))
-    found = {r[0]: r[1] for r in model.transform(mixed).groupBy("_turn").agg(error).collect()}  # one number per input
-    result = [(f, found[-1], found[i], found[i] - found[-1]) for i, f in enumerate(inputs)] if found else []
-    return rows.sparkSession.createDataFrame(result, "feature string, mae double, shuffled_mae double, increase double")
+    return {[*names, None][r[0]]: r[1] for r in model.transform(mixed).groupBy("_turn").agg(error).collect()}  # one number per input
